@@ -57,5 +57,5 @@ def utc_minute(c: Column | str) -> Column:
 
 def ntz_as_utc(c: Column | str) -> Column:
     """Read a TIMESTAMP_NTZ wall-clock value as an instant in UTC."""
-    micros = F.timestampdiff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(c))
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(c))
     return F.timestamp_micros(micros)

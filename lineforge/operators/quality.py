@@ -241,8 +241,8 @@ def character_count_histogram(gold_rows: DataFrame) -> DataFrame:
     total = F.sum("lines").over(Window.partitionBy())
     return buckets.select(
         "bucket",
-        F.when(b == 0, F.lit(0)).otherwise(F.shiftleft(F.lit(1).cast("bigint"), b - 1)).cast("bigint").alias("lower"),
-        F.when(b == 0, F.lit(0)).otherwise(F.shiftleft(F.lit(1).cast("bigint"), b) - 1).cast("bigint").alias("upper"),
+        F.when(b == 0, F.lit(0)).otherwise(F.pow(F.lit(2), b - 1)).cast("bigint").alias("lower"),
+        F.when(b == 0, F.lit(0)).otherwise(F.pow(F.lit(2), b) - 1).cast("bigint").alias("upper"),
         "lines",
         (F.col("lines") / total).cast("double").alias("share"),
     )

@@ -89,3 +89,12 @@ CONSUMER_OFFSET = StructType(
         StructField("metadata", StringType()),
     ]
 )
+
+# A message as it is published to a topic (the Kafka sink's columns).
+MESSAGE = StructType(
+    [
+        StructField("key", BinaryType()),
+        StructField("value", BinaryType()),
+        StructField("headers", ArrayType(HEADER)),
+    ]
+)

@@ -2,7 +2,8 @@
 
 Each micro-batch is read once and persisted; bronze, silver, gold and the
 refined topic are written from that one copy, and the normalizer runs once per
-valid line. Every write replaces the rows of its own micro-batch (see
+valid line, on valid lines only. A batch that arrives in fewer splits than the
+cluster has cores is spread first, so the Python step runs on every core. Every write replaces the rows of its own micro-batch (see
 ``sinks.tables``), so a batch that is replayed after a failure, even one that
 stopped between two sink writes, ends with each row exactly once per sink.
 
@@ -25,6 +26,7 @@ from pyspark.sql.types import StructType
 from lineforge.functions.stamps import processing_stamp, refined_json
 from lineforge.functions.text import character_count, is_valid_line, normalize
 from lineforge.sinks import tables, topic
+from lineforge.sources.tables import spread
 
 SINKS = ("bronze", "silver", "gold", "refined")
 
@@ -73,30 +75,21 @@ def create_outputs(
     )
 
 
-def prepare(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Per raw line: validity and, for valid lines only, the normalized form and its length."""
-    valid = F.coalesce(is_valid_line("line"), F.lit(False))
-    return lines.select(
-        *keep,
-        "line",
-        "ingest_time",
-        STAMP,
-        valid.alias("_valid"),
-        F.when(valid, normalize("line")).alias("_norm"),
-    ).withColumn("_count", character_count("_norm"))
+def bronze_rows(batch: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return batch.select(*keep, "line", "ingest_time", F.col(STAMP).alias("stored_at"))
 
 
-def bronze_rows(prepared: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return prepared.select(*keep, "line", "ingest_time", F.col(STAMP).alias("stored_at"))
-
-
-def silver_rows(prepared: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return prepared.where("_valid").select(
-        *keep,
-        F.col("line").alias("original_line"),
-        F.col("_norm").alias("normalized_line"),
-        F.col("_count").alias("character_count"),
-        F.col(STAMP).alias("processed_at"),
+def silver_rows(batch: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Valid lines only, so the normalizer never sees a rejected line."""
+    return (
+        batch.where(is_valid_line("line"))
+        .select(
+            *keep,
+            F.col("line").alias("original_line"),
+            normalize("line").alias("normalized_line"),
+            F.col(STAMP).alias("processed_at"),
+        )
+        .select(*keep, "original_line", "normalized_line", character_count("normalized_line").alias("character_count"), "processed_at")
     )
 
 
@@ -128,11 +121,13 @@ def layer_writer(outputs: LayerOutputs, stream_id: str, on_sink_written: SinkHoo
     keep = outputs.keep
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prepared = prepare(batch, keep).persist(StorageLevel.MEMORY_AND_DISK)
+        # The batch is read once and the normalizer runs once per valid line: both are
+        # persisted, and the four writes below reuse them.
+        rows = spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        silver = silver_rows(rows, keep).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            silver = silver_rows(prepared, keep)
             steps: list[tuple[str, Callable[[], None]]] = [
-                ("bronze", lambda: tables.overwrite_batch(bronze_rows(prepared, keep), outputs.bronze_table, stream_id, batch_id)),
+                ("bronze", lambda: tables.overwrite_batch(bronze_rows(rows, keep), outputs.bronze_table, stream_id, batch_id)),
                 ("silver", lambda: tables.overwrite_batch(silver, outputs.silver_table, stream_id, batch_id)),
                 ("gold", lambda: tables.overwrite_batch(gold_rows(silver, keep), outputs.gold_table, stream_id, batch_id)),
                 ("refined", lambda: _publish_refined(silver, outputs, stream_id, batch_id)),
@@ -142,7 +137,8 @@ def layer_writer(outputs: LayerOutputs, stream_id: str, on_sink_written: SinkHoo
                 if on_sink_written is not None:
                     on_sink_written(sink, batch_id)
         finally:
-            prepared.unpersist()
+            silver.unpersist()
+            rows.unpersist()
 
     return write
 

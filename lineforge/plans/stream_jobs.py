@@ -315,3 +315,47 @@ __all__ = [
     "reprocess_bronze_window",
     "resume_from_committed_offsets",
 ]
+
+
+def ingest_drop_lines(
+    spark: SparkSession,
+    drops: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    run: int | None = None,
+) -> None:
+    """Append every line of every selected drop in a drop stream to a Parquet table, once.
+
+    ``run`` tags the rows of this run. The file sink and the source's checkpoint
+    together take each drop file exactly once across reruns on the same checkpoint.
+    """
+    rows = inbox.text_file_lines(drops)
+    if run is not None:
+        rows = rows.select(F.lit(run).cast("int").alias("run"), *rows.columns)
+    query = (
+        rows.writeStream.format("parquet")
+        .option("path", out_dir)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    stages.run_to_end(query)
+
+
+def ingest_drop_batches(spark: SparkSession, drops: DataFrame, table_name: str, checkpoint: str) -> None:
+    """Write the lines of each micro-batch of a drop stream with the batch's index in ``batch``.
+
+    Used with a bounded intake (``max_files_per_trigger``), a backlog drains in
+    many small batches; each batch replaces its own rows if it is replayed.
+    """
+    stream_id = layer_stream.stream_id_for(checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = inbox.text_file_lines(batch)
+        tables.overwrite_batch(rows.select(F.lit(batch_id).cast("bigint").alias("batch"), *rows.columns), table_name, stream_id, batch_id)
+
+    query = drops.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    stages.run_to_end(query)
+
+
+BATCH_LINES_SCHEMA = StructType([StructField("batch", LongType())] + list(DROP_LINE_KEY_SCHEMA.fields) + [StructField("line", StringType())])

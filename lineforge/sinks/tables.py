@@ -112,3 +112,10 @@ def overwrite_batch(df: DataFrame, table: str, stream_id: str, batch_id: int) ->
 def read_layer(spark: SparkSession, table: str, drop: Sequence[str] = REPLAY_COLUMNS) -> DataFrame:
     df = spark.table(table)
     return df.drop(*[c for c in drop if c in df.columns])
+
+
+def ensure_bronze_table(spark: SparkSession, database: str = LAYER_DATABASE, location: str | None = None) -> str:
+    """Create the layer database and an unpartitioned bronze table if absent; return its name."""
+    create_database(spark, database, location)
+    where = f"{location}/{BRONZE_TABLE}" if location else None
+    return create_table(spark, database, BRONZE_TABLE, schemas.BRONZE_LINES, where)

@@ -40,7 +40,7 @@ def kafka_source_options(
 
 def read_topic(spark: SparkSession, path: str, file_name: str | None = None) -> DataFrame:
     """Batch read of a Parquet topic folder (or of one Parquet file in a folder)."""
-    reader = spark.read.schema(TOPIC_RECORD)
+    reader = spark.read.schema(TOPIC_RECORD).option("recursiveFileLookup", "true")
     if file_name:
         reader = reader.option("pathGlobFilter", file_name)
     return reader.parquet(path)
@@ -53,7 +53,7 @@ def read_topic_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming read of a Parquet topic folder: every file is taken once, in arrival order."""
-    reader = spark.readStream.schema(TOPIC_RECORD)
+    reader = spark.readStream.schema(TOPIC_RECORD).option("recursiveFileLookup", "true")
     if file_name:
         reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger is not None:

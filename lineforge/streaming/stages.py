@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from lineforge.functions.records import decode_utf8
@@ -28,8 +29,11 @@ NORMALIZED_FIELDS = ("original_line", "normalized_line")
 
 
 def run_to_end(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` query to drain its input; re-raise its failure."""
-    query.awaitTermination()
+    """Wait for an ``availableNow`` query to drain its input; raise its failure as ``RuntimeError``."""
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as error:
+        raise RuntimeError(f"stream {query.name or query.id} failed: {error}") from error
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"stream {query.name or query.id} failed: {error}")

@@ -7,6 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from lineforge.operators import inbox
 from lineforge.plans.common import table
 
+# Reference SQL (DuckDB) of the selection report: the last path segment decides.
+FILE_SELECTION_SQL = """
+SELECT path, modified_at, reason IS NULL AS selected, reason
+FROM (SELECT path, modified_at,
+             CASE WHEN starts_with(regexp_extract(path, '[^/]*$'), '.') THEN 'hidden'
+                  WHEN NOT ends_with(regexp_extract(path, '[^/]*$'), '.txt') THEN 'extension' END AS reason
+      FROM inbox_files)
+"""
+
 
 def _drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "inbox_files", ["path", "content", "size", "modified_at"], heavy=True)

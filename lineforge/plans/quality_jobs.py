@@ -9,6 +9,17 @@ from lineforge.operators import layers, quality, sketches
 from lineforge.plans.common import lines, records
 from lineforge.sources.topic import raw_lines
 
+# Reference SQL (DuckDB) of the rejected-lines report. It reads bytes, not text: a decoded
+# line is '' or spaces only exactly when its bytes are none or 0x20 only.
+REJECTED_LINES_SQL = """
+SELECT partition, "offset",
+       CASE WHEN value IS NULL THEN 'null'
+            WHEN octet_length(value) = 0 THEN 'empty'
+            ELSE 'spaces' END AS reason
+FROM raw_records
+WHERE value IS NULL OR octet_length(value) = 0 OR regexp_full_match(hex(value), '(20)+')
+"""
+
 
 def rejected_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records the validity filter drops, with the reason."""

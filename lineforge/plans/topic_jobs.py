@@ -8,6 +8,61 @@ from lineforge.operators import quality, topic_stats
 from lineforge.plans.common import records, table
 from lineforge.sources.topic import RAW_TOPIC
 
+# Reference SQL (DuckDB) over the stored tables registered as views; the tests compare each job with it.
+
+PARTITION_SUMMARY_SQL = """
+SELECT partition,
+       count(*) AS records,
+       min("offset") AS min_offset,
+       max("offset") AS max_offset,
+       (max("offset") - min("offset") + 1) - count(*) AS offset_gaps,
+       min("timestamp") AS min_ts,
+       max("timestamp") AS max_ts,
+       count(*) FILTER (WHERE key IS NULL) AS null_keys,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       coalesce(sum(octet_length(value)), 0) AS bytes
+FROM raw_records
+GROUP BY partition
+"""
+
+CONSUMER_LAG_SQL = """
+WITH in_force AS (
+  SELECT group_id, partition, committed_offset, committed_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY group_id, partition ORDER BY committed_at DESC) AS rn
+        FROM consumer_offsets WHERE topic = 'raw-data')
+  WHERE rn = 1
+), log_ends AS (
+  SELECT partition, max("offset") + 1 AS log_end FROM raw_records GROUP BY partition
+)
+SELECT c.group_id, c.partition, c.committed_offset, c.committed_at, e.log_end,
+       (SELECT count(*) FROM raw_records r
+        WHERE r.partition = c.partition
+          AND (c.committed_offset IS NULL OR r."offset" >= c.committed_offset)) AS lag
+FROM in_force c LEFT JOIN log_ends e ON c.partition = e.partition
+"""
+
+LATE_RECORDS_SQL = """
+SELECT partition, "offset", "timestamp", prior_max,
+       (epoch_us(prior_max) - epoch_us("timestamp")) // 1000 AS lateness_ms
+FROM (SELECT partition, "offset", "timestamp",
+             max("timestamp") OVER (PARTITION BY partition ORDER BY "offset"
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+      FROM raw_records)
+WHERE "timestamp" < prior_max
+"""
+
+REPEATED_RECORDS_SQL = """
+SELECT arg_min(partition, "offset") AS partition,
+       min("offset") AS first_offset,
+       decode(key) AS source_file,
+       count(*) AS copies,
+       max("offset") AS last_offset
+FROM raw_records
+WHERE key IS NOT NULL
+GROUP BY key, value, headers
+HAVING count(*) > 1
+"""
+
 
 def topic_partition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per partition: records, offset range and gaps, time range, null keys and values, bytes."""

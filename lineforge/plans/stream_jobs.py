@@ -21,6 +21,7 @@ from lineforge.operators import inbox, layers
 from lineforge.operators.reconcile import reconcile_layers
 from lineforge.plans.bronze_jobs import bronze_window, reprocessed_silver
 from lineforge.plans.common import lines, table
+from lineforge.session import use_jvm_case_mapping
 from lineforge.sinks import tables, topic
 from lineforge.sources.inbox import MAX_BYTES_PER_TRIGGER, read_drop_stream
 from lineforge.sources.tables import spread
@@ -50,6 +51,7 @@ def now_millis() -> datetime:
 
 def raw_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw topic table of the input folder as a stream from its earliest record."""
+    use_jvm_case_mapping(spark)
     return read_topic_stream(spark, tables_dir, file_name=RAW_RECORDS_FILE)
 
 
@@ -83,6 +85,7 @@ def layer_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The inbox's file drops as a stream, bounded to about 1 GB of input per micro-batch."""
+    use_jvm_case_mapping(spark)
     budget = None if max_files_per_trigger is not None else MAX_BYTES_PER_TRIGGER
     return read_drop_stream(
         spark, tables_dir, file_name=INBOX_FILES_FILE, max_files_per_trigger=max_files_per_trigger, max_bytes_per_trigger=budget

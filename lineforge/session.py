@@ -1,0 +1,22 @@
+"""Session settings the jobs rely on.
+
+Lowercasing follows Java's locale-independent full mapping (final sigma, dotted
+capital I to i + U+0307, no case folding). Spark's ``lower`` uses ICU case
+mappings by default; with them off it uses the JVM's own ``toLowerCase``, which
+is that mapping. The two agree on every line of the stored tables and differ
+only on capitals added in recent Unicode versions that the JVM's tables lack.
+ICU also costs a large one-time initialization in every executor JVM (over a
+minute on eight cores), which the JVM mapping avoids.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+ICU_CASE_MAPPINGS = "spark.sql.icu.caseMappings.enabled"
+
+
+def use_jvm_case_mapping(spark: SparkSession) -> None:
+    """Make ``lower`` use the JVM's locale-independent mapping for plans built from now on."""
+    if spark.conf.get(ICU_CASE_MAPPINGS, None) != "false":
+        spark.conf.set(ICU_CASE_MAPPINGS, "false")

@@ -28,10 +28,21 @@ def to_millis(c: Column | str) -> Column:
     return F.date_trunc("millisecond", _col(c))
 
 
+def header_bytes(headers: Column | str, name: str) -> Column:
+    """The value bytes of the first header entry called ``name``; null when absent.
+
+    Looks the name up in the array of header keys and takes the value at that
+    position, which whole-stage code generation compiles (a lambda filter would
+    be evaluated row by row).
+    """
+    entries = _col(headers)
+    position = F.array_position(entries["key"], F.lit(name))
+    return F.when(position > 0, F.element_at(entries["value"], position.cast("int")))
+
+
 def header_text(headers: Column | str, name: str) -> Column:
     """The value of the first header entry called ``name``, decoded; null when absent."""
-    entries = F.filter(_col(headers), lambda h: h["key"] == F.lit(name))
-    return decode_utf8(F.get(entries, 0)["value"])
+    return decode_utf8(header_bytes(headers, name))
 
 
 def header_number(headers: Column | str, name: str) -> Column:

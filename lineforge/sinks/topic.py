@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineforge.functions.records import header_bytes
 from lineforge.sinks.tables import REPLAY_COLUMNS
 
 # Full acknowledgement: the leader waits for every in-sync replica.
@@ -66,4 +67,4 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
 def header_value(headers: Column | str, name: str) -> Column:
     """The text of the first header called ``name``; null when absent."""
     col = F.col(headers) if isinstance(headers, str) else headers
-    return F.get(F.filter(col, lambda h: h["key"] == F.lit(name)), 0)["value"].cast("string")
+    return header_bytes(col, name).cast("string")

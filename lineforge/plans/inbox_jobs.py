@@ -34,3 +34,8 @@ def inbox_file_decoding_report(spark: SparkSession, tables_dir: str) -> DataFram
 def ingest_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of every selected text file, empty lines included, with 1-based line numbers."""
     return inbox.text_file_lines(_drops(spark, tables_dir))
+
+
+def inbox_redrop_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file dropped more than once, the lines each new drop adds, removes or changes."""
+    return inbox.redrop_changes(_drops(spark, tables_dir))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MAX_SLICE_BYTES = 16 << 20
+MAX_SLICE_BYTES = 4 << 20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

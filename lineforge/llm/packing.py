@@ -29,7 +29,7 @@ from lineforge.sources.tables import read_table
 TOKENIZER_FILE = "byte_bpe_50k.json"
 WINDOW = 1024
 #: Remainders of documents that are placed together; bounds a task's memory.
-GROUP_DOCS = 32_768
+GROUP_DOCS = 16_384
 #: Sequence ids of one task are consecutive from its partition number times this.
 IDS_PER_TASK = 1 << 40
 
@@ -181,7 +181,8 @@ def pack(df: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str =
                     yield rows(batch.column("doc_id"), at[s], start[s], np.full(n, window), doc_tokens, next_id + np.arange(n), np.zeros(n, np.int64), offsets[at[s]] + start[s], ids)
                     next_id += n
             rest = doc_tokens % window
-            group.append((batch.column("doc_id"), doc_tokens, rest, ids[ragged_index(offsets[1:] - rest, rest)]))
+            own = batch.column("doc_id").take(pa.array(np.arange(len(rest))))  # a copy, so that the texts can go
+            group.append((own, doc_tokens, rest, ids[ragged_index(offsets[1:] - rest, rest)]))
             waiting += len(rest)
             if waiting >= GROUP_DOCS:
                 yield from close(group)

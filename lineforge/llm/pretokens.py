@@ -40,7 +40,7 @@ class PieceTable:
     starts anew, which costs time but changes no result.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Tokens], max_pieces: int = 3_000_000):
+    def __init__(self, encode_pieces: Callable[[list[str]], Tokens], max_pieces: int = 1_500_000):
         self.encode_pieces, self.max_pieces = encode_pieces, max_pieces
         self.clear()
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MAX_SLICE_BYTES = 4 << 20
+MAX_SLICE_BYTES = 2 << 20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -25,18 +25,21 @@ def ragged_index(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.asarray(starts, np.int64) - (ends - lengths), lengths) + np.arange(total, dtype=np.int64)
 
 
+def slices(batch: pa.RecordBatch, sizes: pa.Array, most: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that the sizes of a slice's rows add up to at most ``most``; a larger row stands alone."""
+    ends = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < batch.num_rows:
+        before = int(ends[start - 1]) if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = MAX_SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of a slice hold about ``max_bytes``; a longer text stands alone."""
+    """Cut batches so that the texts of a slice hold at most ``max_bytes``; a longer text stands alone."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-        start = 0
-        while start < batch.num_rows:
-            before = int(ends[start - 1]) if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
-            yield batch.slice(start, stop - start)
-            start = stop
+        yield from slices(batch, pc.binary_length(batch.column(column)), max_bytes)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +71,7 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     """
     base, inverse = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
     if not _POWERS or len(_POWERS[0]) <= len(values):
-        size = max(1 << 16, 1 << int(len(values)).bit_length())
+        size = len(values) + (1 << 19)
         _POWERS[:] = [np.multiply.accumulate(np.r_[np.uint64(1), np.full(size, b, np.uint64)]) for b in (base, inverse)]
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _POWERS[0][: len(values)], out=sums[1:])

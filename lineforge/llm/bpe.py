@@ -19,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineforge.llm.arrays import offsets_of, ragged_index, text_slices
+from lineforge.llm.arrays import offsets_of, ragged_index, slices, text_slices
 from lineforge.llm.pretokens import PieceTable, Tokens, encode_texts
 from lineforge.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: Ids decoded at a time; bounds a task's memory.
+DECODE_IDS = 1 << 19
 
 
 class Vocabulary:
@@ -154,7 +156,7 @@ def decode(df: DataFrame, ranks_path: str, ids: str = "token_ids", decoded: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, _ = load_vocabulary(ranks_path)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, whole.column(ids).value_lengths(), DECODE_IDS)):
             column = batch.column(ids)
             lengths = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             flat, offsets = vocabulary.decode(Tokens(column.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths)))

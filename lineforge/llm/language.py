@@ -122,8 +122,9 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", sample:
 def identify(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, ``score`` (the cosine, 0 to 1) and ``rejected``; columns of these names are replaced.
 
-    A text that is null or has no letter, and every text under a model without languages, gets
-    ``und`` with score 0 and is rejected. Equal cosines go to the language that sorts first.
+    A text that is null or has no letter gets ``und`` with score 0 and is rejected. Under a model
+    without languages, every text gets ``und`` and those with letters aren't rejected. Equal cosines
+    go to the language that sorts first.
     """
     keep = df.drop("lang_pred", "score", "rejected", "_has_letter")
     schema = keep.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("rejected")).schema
@@ -139,7 +140,7 @@ def identify(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
                 cosine = unit(counts(batch.column(text)) * weights) @ centroids.T
                 best = np.where(known, cosine.argmax(axis=1), len(languages))
                 score = np.where(known, np.clip(cosine.max(axis=1), 0, 1), 0.0)
-            rejected = score < np.append(floors, 2.0)[best]
+            rejected = ~known | (score < np.append(floors, 0.0)[best])
             added = [pa.array(names[best], pa.string()), pa.array(score.astype(float)), pa.array(rejected)]
             yield pa.RecordBatch.from_arrays([*batch.drop_columns(["_has_letter"]).columns, *added], names=schema.names)
 

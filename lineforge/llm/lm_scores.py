@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineforge.llm.arrays import mix, offsets_of, text_bytes
+from lineforge.llm.arrays import mix, offsets_of, text_bytes, text_slices
 from lineforge.llm.shingles import Sets, word_hashes
 from lineforge.sources.tables import read_table
 
@@ -41,6 +41,12 @@ def grams(words: Sets, order: int) -> list[np.ndarray]:
     return out
 
 
+def words_of(table: pa.Table) -> Sets:
+    """The words of a block's texts, hashed in slices to save memory."""
+    parts = [word_hashes(*text_bytes(batch.column("text"))) for batch in text_slices(table.select(["text"]).to_batches())]
+    return Sets(np.concatenate([p.hashes for p in parts]), offsets_of(np.concatenate([np.diff(p.offsets) for p in parts])))
+
+
 def distinct_counts(values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     hashes, counts = np.unique(np.concatenate(values), return_counts=True)
     return hashes[hashes > 0], counts[hashes > 0]
@@ -88,7 +94,7 @@ def score_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text", o
     dealt = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"), "doc_id", "text").groupBy("block")
 
     def ask(table: pa.Table) -> pa.Table:
-        hashes, counts = distinct_counts(grams(word_hashes(*text_bytes(table["text"].combine_chunks())), order))
+        hashes, counts = distinct_counts(grams(words_of(table), order))
         cuts = np.searchsorted(hashes >> shift, np.arange((1 << bits) + 1, dtype=np.uint64))
         some = np.flatnonzero(np.diff(cuts))
         parts = [slice(cuts[k], cuts[k + 1]) for k in some]
@@ -106,7 +112,7 @@ def score_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text", o
         return table.select(["block", "range"]).append_column("totals", pa.array([answers[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary()))
 
     def score(texts: pa.Table, totals: pa.Table) -> pa.Table:
-        words = word_hashes(*text_bytes(texts["text"].combine_chunks()))
+        words = words_of(texts)
         lengths, sums = np.diff(words.offsets), np.zeros(texts.num_rows)
         if len(words.hashes):
             counts = np.frombuffer(b"".join(totals.sort_by("range")["totals"].to_pylist()), np.int64)

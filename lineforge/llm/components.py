@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lineforge.sources.workspace import shared_dir
 
-#: Rows of two or three numbers up to which a table may be broadcast (about 20 MB).
-BROADCAST_ROWS = 500_000
+#: Numbers up to which a table may be broadcast (32 MB).
+BROADCAST_NUMBERS = 4_000_000
 #: Members of a family that one task compares with one another.
 TASK_MEMBERS = 4096
 
@@ -21,9 +21,9 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast if its ``rows`` (or array members) are few; else Spark shuffles the join."""
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+def broadcast_if_small(df: DataFrame, numbers: int) -> DataFrame:
+    """Mark ``df`` for broadcast if it holds few ``numbers`` in all; else Spark shuffles the join."""
+    return F.broadcast(df) if numbers <= BROADCAST_NUMBERS else df
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def tasks_of(families: DataFrame, members: int = TASK_MEMBERS) -> DataFrame:
     """
     sizes = families.groupBy("component").agg(F.count("*").alias("size"))
     total = families.count()
-    sized = families.join(broadcast_if_small(sizes, total), "component")
+    sized = families.join(broadcast_if_small(sizes, 2 * total), "component")
     parts = F.ceil(F.col("size") / members).cast("int")
     own = F.pmod(F.xxhash64("node"), parts)
     shared = F.pmod(F.xxhash64("component"), F.lit(max(1, 4 * total // members)))

@@ -3,8 +3,9 @@
 A line is a set of five-word shingles. It goes when an earlier line, by document id and position, has
 a Jaccard similarity of 0.75 or more with it. This is a set-similarity join that loses no match:
 
-1. Shingles are ordered by how rare they are in the corpus. Two sets that similar share a shingle in
-   their prefixes, the rarest quarter of each. Lines with a common prefix shingle form families.
+1. Shingles are ordered by how rare they are in the corpus. Two sets that similar share shingles in
+   their prefixes, the rarest quarter of each and a few more. Lines that share enough of their prefix
+   form families.
 2. Each family is joined in a task. Prefix, position and length filters choose which earlier lines to
    compare, and the full sets decide.
 
@@ -13,6 +14,7 @@ Lines that are equal as sets are found before that by a hash of the set.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -22,19 +24,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineforge.llm.arrays import offsets_of, ragged_index, text_bytes, text_slices
+from lineforge.llm.arrays import mix, offsets_of, ragged_index, text_bytes, text_slices
 from lineforge.llm.components import broadcast_if_small, components, stored, tasks_of
 from lineforge.llm.shingles import WORDS, Sets, distinct, set_hashes, word_hashes, word_runs
 from lineforge.sources.tables import read_table
 
 #: A line matches when 100 * intersection >= PERCENT * union.
 PERCENT = 75
-#: Shingles are counted in this many buckets. Any order of shingles gives right results; a good one is fast.
+#: Shingles are counted in this many buckets, by the lowest 16 bits of their hash. Any order of shingles gives right results; a good one is fast.
 RARITY_BUCKETS = 1 << 16
+#: A line is compared only if it shares so many of its prefix shingles with other lines; prefixes are longer by as many.
+SHARED = 4
+PREFIX = np.dtype([("shingle", "<u8"), ("node", "<i8"), ("need", "u1")])
 
 
-def line_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Sets]:
-    """Shingle sets of the lines that have at least five words: their text's row, line number and set."""
+def line_sets(texts: pa.Array, ranks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, Sets]:
+    """Text row, line number and shingle set of each line that has at least five words.
+
+    With ``ranks``, the rank of each bucket by frequency, shingles are recoded one to one so that
+    their numeric order is from rare to frequent.
+    """
     lines = pc.split_pattern(pc.fill_null(texts, ""), "\n")
     counts = lines.value_lengths().to_numpy(zero_copy_only=False)
     row, number = np.repeat(np.arange(len(texts)), counts), ragged_index(np.zeros(len(texts)), counts)
@@ -42,31 +51,27 @@ def line_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Sets]:
     lengths = np.diff(words.offsets)
     kept = np.flatnonzero(lengths >= WORDS)
     words = Sets(words.hashes[ragged_index(words.offsets[kept], lengths[kept])], offsets_of(lengths[kept]))
-    return row[kept], number[kept], distinct(word_runs(words, WORDS))
-
+    runs = word_runs(words, WORDS)
+    if ranks is not None:
+        runs = Sets(ranks[runs.hashes & np.uint64(0xFFFF)] << np.uint64(48) | runs.hashes >> np.uint64(16), runs.offsets)
+    return row[kept], number[kept], distinct(runs)
 
-def by_rarity(sets: Sets, rarity: np.ndarray) -> Sets:
-    """The same sets with their members from the rarest to the most frequent."""
-    owner = np.repeat(np.arange(len(sets.offsets) - 1), np.diff(sets.offsets))
-    order = np.lexsort((sets.hashes, rarity[sets.hashes % np.uint64(RARITY_BUCKETS)], owner))
-    return Sets(sets.hashes[order], sets.offsets)
 
-
-def prefix_lengths(sizes: np.ndarray, percent: int) -> np.ndarray:
-    """How many of the rarest members two similar sets must share one of."""
-    return sizes - -(-percent * sizes // 100) + 1
+def without_ranks(sets: Sets, ranks: np.ndarray) -> Sets:
+    """The hashes that the recoded shingles stand for."""
+    buckets = np.argsort(ranks).astype(np.uint64)
+    return Sets(sets.hashes << np.uint64(16) | buckets[(sets.hashes >> np.uint64(48)).astype(np.int64)], sets.offsets)
 
 
 def repeats_earlier(sets: Sets, percent: int) -> np.ndarray:
-    """Whether each set, its members ordered by rarity, is similar to one before it."""
+    """Whether each set is similar to one before it. Members are in numeric order, rare ones first."""
     sizes = np.diff(sets.offsets)
-    prefixes = prefix_lengths(sizes, percent).tolist()
     found, members = np.zeros(len(sizes), bool), []
     index: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    for line, (start, size, prefix) in enumerate(zip(sets.offsets[:-1].tolist(), sizes.tolist(), prefixes)):
+    for line, (start, size) in enumerate(zip(sets.offsets[:-1].tolist(), sizes.tolist())):
         ordered = sets.hashes[start : start + size].tolist()
         own, seen = set(ordered), set()
-        for place, shingle in enumerate(ordered[:prefix]):
+        for place, shingle in enumerate(ordered[: size - -(-percent * size // 100) + 1]):
             for other, other_place in index[shingle] if not found[line] else ():
                 theirs = members[other]
                 if other in seen or 100 * len(theirs) < percent * size or 100 * size < percent * len(theirs):
@@ -84,53 +89,81 @@ def repeats_earlier(sets: Sets, percent: int) -> np.ndarray:
     return found
 
 
-def shingle_rarity(docs: DataFrame) -> np.ndarray:
-    """How often the shingles of each bucket occur in the lines of all documents."""
+def describe_lines(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Place and set hashes of every line, and the rank of each shingle bucket by its count in all lines."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(RARITY_BUCKETS, np.int64)
         for batch in text_slices(batches):
-            total += np.bincount((line_sets(batch.column("text"))[2].hashes % np.uint64(RARITY_BUCKETS)).astype(np.int64), minlength=RARITY_BUCKETS)
+            row, number, sets = line_sets(batch.column("text"))
+            total += np.bincount((sets.hashes & np.uint64(0xFFFF)).astype(np.int64), minlength=RARITY_BUCKETS)
+            nothing = pa.nulls(len(row), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), pa.array(number), *map(pa.array, set_hashes(sets)), nothing, nothing], names=names)
         some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["bucket", "n"])
+        yield pa.RecordBatch.from_arrays([*[pa.nulls(len(some), pa.int64())] * 4, pa.array(some), pa.array(total[some])], names=names)
 
-    rarity = np.zeros(RARITY_BUCKETS, np.int64)
-    for bucket, n in docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
-        rarity[bucket] = n
-    return rarity
+    names = ["doc_id", "line", "node", "check", "bucket", "n"]
+    both = stored(docs.mapInArrow(describe, ", ".join(f"{name} long" for name in names)))
+    counts = np.zeros(RARITY_BUCKETS, np.int64)
+    for bucket, n in both.where("bucket is not null").groupBy("bucket").agg(F.sum("n")).collect():
+        counts[bucket] = n
+    return both.where("bucket is null").drop("bucket", "n"), np.argsort(np.argsort(counts, kind="stable")).astype(np.uint64)
 
 
-def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The lines of ``docs`` (``doc_id``, ``text``) that repeat an earlier one: ``doc_id`` and ``line``, from 0."""
-    rarity = docs.sparkSession.sparkContext.broadcast(shingle_rarity(docs))
+def families(docs: DataFrame, ranks, percent: int) -> DataFrame:
+    """Families of lines in which every line's similar lines are: ``node`` and ``component``.
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            row, number, sets = line_sets(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), pa.array(number), *map(pa.array, set_hashes(sets))], names=["doc_id", "line", "node", "check"])
+    The prefix shingles are split by ranges of their hash, and a task finds the lines that share one
+    within its range.
+    """
+    bits = max(1, math.ceil(math.log2(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            sets = line_sets(batch.column("text"))[2]
-            node, first = np.unique(set_hashes(sets)[0], return_index=True)
-            ordered, lengths = by_rarity(sets, rarity.value), prefix_lengths(np.diff(sets.offsets), percent)[first]
-            shingle = ordered.hashes[ragged_index(sets.offsets[first], lengths)].view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(node, lengths)), pa.array(shingle)], names=["node", "shingle"])
+            sets = line_sets(batch.column("text"), ranks.value)[2]
+            node, first = np.unique(set_hashes(without_ranks(sets, ranks.value))[0], return_index=True)
+            sizes = np.diff(sets.offsets)[first]
+            overlap = -(-percent * sizes // 100)
+            need = np.minimum(overlap, SHARED)
+            length = sizes - overlap + need
+            rows = np.zeros(int(length.sum()), PREFIX)
+            rows["shingle"] = sets.hashes[ragged_index(sets.offsets[first], length)]
+            rows["node"], rows["need"] = np.repeat(node, length), np.repeat(need, length)
+            part = (mix(rows["shingle"]) >> np.uint64(64 - bits)).astype(np.int64)
+            rows, cuts = rows[np.argsort(part, kind="stable")], offsets_of(np.bincount(part, minlength=1 << bits))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(1 << bits)), pa.array([rows[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())], names=["range", "rows"])
+
+    def share(table: pa.Table) -> pa.Table:
+        rows = np.frombuffer(b"".join(table["rows"].to_pylist()), PREFIX)
+        rows = rows[np.lexsort((rows["node"], rows["shingle"]))]
+        fresh = np.r_[True, rows["shingle"][1:] != rows["shingle"][:-1]][: len(rows)]
+        rows = rows[fresh | np.r_[True, rows["node"][1:] != rows["node"][:-1]][: len(rows)]]
+        starts = np.flatnonzero(np.r_[True, rows["shingle"][1:] != rows["shingle"][:-1]][: len(rows)])
+        sizes = np.diff(np.r_[starts, len(rows)])
+        shared, centre = np.repeat(sizes > 1, sizes), np.repeat(rows["node"][starts], sizes)
+        return pa.table({"node": rows["node"][shared], "centre": centre[shared], "need": rows["need"][shared].astype(np.int32)})
+
+    shared = docs.select("text").mapInArrow(prefixes, "range long, rows binary").groupBy("range").applyInArrow(share, "node long, centre long, need int")
+    close = shared.groupBy("node").agg(F.count("*").alias("n"), F.max("need").alias("need"), F.collect_set("centre").alias("centres")).where("n >= need")
+    return components(close.select("node", F.explode("centres").alias("centre")))
+
+
+def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The lines of ``docs`` (``doc_id``, ``text``) that repeat an earlier one: ``doc_id`` and ``line``, from 0."""
+    lines, by_bucket = describe_lines(docs)
+    ranks = docs.sparkSession.sparkContext.broadcast(by_bucket)
 
     def join(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("line", "ascending")])
         table = table.take(pa.array(np.sort(np.unique(table["node"].to_numpy(), return_index=True)[1])))  # repeated rows of a document count once
-        sets = distinct(word_runs(word_hashes(*text_bytes(table["text"].combine_chunks())), WORDS))
-        return table.select(["node"]).filter(pa.array(repeats_earlier(by_rarity(sets, rarity.value), percent)))
+        lone_lines = pc.replace_substring(pc.fill_null(table["text"].combine_chunks(), ""), "\n", " ")
+        row, _, sets = line_sets(lone_lines, ranks.value)
+        return table.select(["node"]).take(pa.array(row[repeats_earlier(sets, percent)]))
 
-    lines = stored(docs.mapInArrow(describe, "doc_id long, line long, node long, check long"))
     firsts = lines.groupBy("node", "check").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-    rare = docs.select("text").mapInArrow(prefixes, "node long, shingle long")
-    shared = rare.groupBy("shingle").agg(F.min("node").alias("centre"), F.max("node").alias("other")).where("centre != other").drop("other")
-    tasks = stored(tasks_of(components(rare.join(shared, "shingle").where("node != centre").select("node", "centre").distinct())))
-
+    tasks = stored(tasks_of(stored(families(docs, ranks, percent))))
     wanted = tasks.join(firsts, "node").groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("task", "node", "first.line")).alias("wanted"))
-    texts = docs.join(broadcast_if_small(wanted, tasks.count()), "doc_id").select("doc_id", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
+    texts = docs.join(broadcast_if_small(wanted, 3 * tasks.count()), "doc_id").select("doc_id", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
     compared = texts.select("w.task", "w.node", "doc_id", "w.line", F.try_element_at("lines", (F.col("w.line") + 1).cast("int")).alias("text"))
     near = compared.groupBy("task").applyInArrow(join, "node long").distinct().withColumn("near", F.lit(True))
     judged = lines.join(firsts.join(near, "node", "left"), ["node", "check"])

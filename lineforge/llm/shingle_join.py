@@ -140,7 +140,7 @@ def similar_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
         found = np.array(links(shingle_sets(table["text"].combine_chunks(), words), percent), np.int64).reshape(-1, 2)
         return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
 
-    texts = docs.join(broadcast_if_small(tasks, tasks.count()), docs["doc_id"] == tasks["node"]).select("task", "component", "node", F.octet_length("text").alias("n_bytes"), "text")
+    texts = docs.join(broadcast_if_small(tasks, 3 * tasks.count()), docs["doc_id"] == tasks["node"]).select("task", "component", "node", F.octet_length("text").alias("n_bytes"), "text")
     near = components(texts.groupBy("task").applyInArrow(compare, "a long, b long"))
     named = classes.join(near, "node", "left").select("h1", "h2", F.coalesce("component", "node").alias("component_id"))
     return described.drop("keys").join(named, ["h1", "h2"], "left").select("doc_id", "n_shingles", F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component_id")), "doc_id").alias("component_id"))

@@ -65,27 +65,32 @@ def without_ranks(sets: Sets, ranks: np.ndarray) -> Sets:
 
 def repeats_earlier(sets: Sets, percent: int) -> np.ndarray:
     """Whether each set is similar to one before it. Members are in numeric order, rare ones first."""
-    sizes = np.diff(sets.offsets)
-    found, members = np.zeros(len(sizes), bool), []
+    sizes, found = np.diff(sets.offsets), np.zeros(len(sets.offsets) - 1, bool)
+    prefix = sizes - -(-percent * sizes // 100) + 1
+    prefix[sizes == 0] = 0
+    _, shingle, holders = np.unique(sets.hashes[ragged_index(sets.offsets[:-1], prefix)], return_inverse=True, return_counts=True)
+    common = np.flatnonzero(holders[shingle] > 1)
+    lines, places = np.repeat(np.arange(len(sizes)), prefix)[common], ragged_index(np.zeros(len(sizes)), prefix)[common]
     index: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    for line, (start, size) in enumerate(zip(sets.offsets[:-1].tolist(), sizes.tolist())):
-        ordered = sets.hashes[start : start + size].tolist()
-        own, seen = set(ordered), set()
-        for place, shingle in enumerate(ordered[: size - -(-percent * size // 100) + 1]):
-            for other, other_place in index[shingle] if not found[line] else ():
-                theirs = members[other]
-                if other in seen or 100 * len(theirs) < percent * size or 100 * size < percent * len(theirs):
-                    continue
-                seen.add(other)
-                room = min(size - place, len(theirs) - other_place)  # no member before this one is shared
-                if (100 + percent) * room < percent * (size + len(theirs)):
-                    continue
-                shared = len(own & theirs)
-                if 100 * shared >= percent * (size + len(theirs) - shared):
-                    found[line] = True
-                    break
-            index[shingle].append((line, place))
-        members.append(own)
+    last, seen = -1, set()
+    for line, place, key in zip(lines.tolist(), places.tolist(), shingle[common].tolist()):
+        if line != last:
+            last, seen = line, set()
+            size, own = int(sizes[line]), sets.hashes[sets.offsets[line] : sets.offsets[line + 1]]
+        for other, other_place in index[key] if not found[line] else ():
+            other_size = int(sizes[other])
+            if other in seen or 100 * other_size < percent * size or 100 * size < percent * other_size:
+                continue
+            seen.add(other)
+            room = min(size - place, other_size - other_place)  # no member before this one is shared
+            if (100 + percent) * room < percent * (size + other_size):
+                continue
+            theirs = sets.hashes[sets.offsets[other] : sets.offsets[other + 1]]
+            shared = int((theirs[np.minimum(theirs.searchsorted(own), other_size - 1)] == own).sum())
+            if 100 * shared >= percent * (size + other_size - shared):
+                found[line] = True
+                break
+        index[key].append((line, place))
     return found
 
 

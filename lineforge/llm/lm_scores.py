@@ -64,8 +64,8 @@ def log_scores(words: Sets, order: int, total: int, hashes: np.ndarray, counts:
     rest = total - np.diff(words.offsets)[document]
     elsewhere = []
     for gram in grams(words, order):
-        at = np.minimum(np.searchsorted(hashes, gram), max(len(hashes) - 1, 0))
-        elsewhere.append(np.where(gram > 0, counts[at] - own_counts(at, document, len(hashes)), 0))
+        at = np.where(gram > 0, np.searchsorted(hashes, gram), len(hashes))  # the last place is that of no n-gram
+        elsewhere.append(np.where(gram > 0, np.append(counts, 0)[at] - own_counts(at, document, len(hashes) + 1), 0))
     place = np.arange(len(document)) - np.repeat(words.offsets[:-1], np.diff(words.offsets))
     # A word that occurs nowhere else counts as if it had been seen half a time.
     score = np.maximum(elsewhere[0], 0.5) / np.maximum(rest, 1)

@@ -31,6 +31,8 @@ from lineforge.sources.tables import read_table
 
 #: A line matches when 100 * intersection >= PERCENT * union.
 PERCENT = 75
+#: Text that a task describes at a time.
+SLICE_BYTES = 1 << 20
 #: Shingles are counted in this many buckets, by the lowest 16 bits of their hash. Any order of shingles gives right results; a good one is fast.
 RARITY_BUCKETS = 1 << 16
 #: A line is compared only if it shares so many of its prefix shingles with other lines; prefixes are longer by as many.
@@ -99,7 +101,7 @@ def describe_lines(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(RARITY_BUCKETS, np.int64)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             row, number, sets = line_sets(batch.column("text"))
             total += np.bincount((sets.hashes & np.uint64(0xFFFF)).astype(np.int64), minlength=RARITY_BUCKETS)
             nothing = pa.nulls(len(row), pa.int64())
@@ -124,7 +126,7 @@ def families(docs: DataFrame, ranks, percent: int) -> DataFrame:
     bits = max(1, math.ceil(math.log2(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             sets = line_sets(batch.column("text"), ranks.value)[2]
             node, first = np.unique(set_hashes(without_ranks(sets, ranks.value))[0], return_index=True)
             sizes = np.diff(sets.offsets)[first]

@@ -24,6 +24,8 @@ from lineforge.sources.tables import read_table
 
 #: Sets link when 100 * intersection >= PERCENT * union.
 PERCENT = 75
+#: Text that a task describes at a time.
+SLICE_BYTES = 1 << 20
 GROUPS, GROUP_HASHES = 50, 4
 FAN_OUT = 8
 #: Pairs of nodes that are tested at a time.
@@ -120,7 +122,7 @@ def similar_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
     docs = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             sets = shingle_sets(batch.column("text"), words)
             sizes = np.diff(sets.offsets)
             keys = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum((sizes > 0) * GROUPS)].astype(np.int32)), pa.array(hash_groups(sets).ravel()))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from lineforge.functions.text import ASCII_WHITESPACE_RUN, EDGE_CHARACTERS, _nfkc_udf
-from lineforge.session import use_jvm_case_mapping
 
 NFKC_FUNCTION = "lineforge_nfkc"
 NORMALIZE_FUNCTION = "normalize_line"
@@ -32,7 +31,6 @@ def register_normalize_line(spark: SparkSession, name: str = NORMALIZE_FUNCTION)
     NFKC is the registered pandas UDF; trim, collapse and lowercase are SQL
     built-ins inside the function body, so they run in the JVM.
     """
-    use_jvm_case_mapping(spark)
     spark.udf.register(NFKC_FUNCTION, _nfkc_udf)
     body = "lower(regexp_replace(btrim({nfkc}(x), {edge}), {ws}, ' '))".format(
         nfkc=NFKC_FUNCTION,

@@ -212,30 +212,34 @@ def lineage(records: DataFrame) -> DataFrame:
     )
 
 
+# Line numbers of a file are counted in blocks of this many, so that no task gets a whole file.
+LINE_BLOCK = 10_000
+
+
 def loss_by_file(records: DataFrame) -> DataFrame:
     """Files whose announced line count disagrees with the line numbers received.
 
-    Records are first reduced to one row per (file, line number); the per-file
-    expected count is joined back to that reduced table, not to the records.
+    Records are reduced to one row per (file, line number), then to one per block of line numbers. A
+    block is wholly within the announced count or beyond it, but for the one that holds its end; only
+    that block's lines are looked at one by one.
     """
     origin = record_origin(records.where(F.col("key").isNotNull()))
-    per_line = origin.groupBy("source_file", "line_no").agg(
-        F.count(F.lit(1)).alias("n"), F.max("line_count").alias("max_count")
-    )
-    expected = (
-        per_line.groupBy("source_file")
-        .agg(F.max("max_count").alias("expected"))
-        .where(F.col("expected").isNotNull())
-    )
-    in_range = F.col("line_no").between(F.lit(1), F.col("expected"))
-    per_file = (
-        per_line.join(expected, "source_file")
-        .groupBy("source_file", "expected")
-        .agg(
-            F.count_if(in_range).alias("received"),
-            F.coalesce(F.sum(F.when(in_range, F.col("n"))), F.lit(0)).alias("in_range_records"),
-            F.coalesce(F.sum(F.when(~F.coalesce(in_range, F.lit(False)), F.col("n"))), F.lit(0)).alias("out_of_range"),
-        )
+    per_line = origin.groupBy("source_file", "line_no").agg(F.count(F.lit(1)).alias("n"), F.max("line_count").alias("max_count"))
+    per_line = per_line.withColumn("block", F.when(F.col("line_no") >= 1, F.floor((F.col("line_no") - 1) / LINE_BLOCK)))
+    blocks = per_line.groupBy("source_file", "block").agg(F.count(F.lit(1)).alias("lines"), F.sum("n").alias("n"), F.max("max_count").alias("max_count"))
+    expected = blocks.groupBy("source_file").agg(F.max("max_count").alias("expected")).where(F.col("expected").isNotNull())
+    end = F.when(F.col("expected") % LINE_BLOCK != 0, F.floor(F.col("expected") / LINE_BLOCK))
+    inside = F.coalesce((F.col("block") + 1) * LINE_BLOCK <= F.col("expected"), F.lit(False))
+    whole = blocks.join(expected, "source_file").where(~F.coalesce(F.col("block") == end, F.lit(False)))
+    last = per_line.join(expected.withColumn("block", end), ["source_file", "block"])
+    within = F.col("line_no") <= F.col("expected")
+    counted = whole.select("source_file", "expected", "lines", "n", inside.alias("inside")).unionByName(
+        last.select("source_file", "expected", F.lit(1).cast("long").alias("lines"), "n", within.alias("inside"))
+    )
+    per_file = counted.groupBy("source_file", "expected").agg(
+        F.coalesce(F.sum(F.when(F.col("inside"), F.col("lines"))), F.lit(0)).alias("received"),
+        F.coalesce(F.sum(F.when(F.col("inside"), F.col("n"))), F.lit(0)).alias("in_range_records"),
+        F.coalesce(F.sum(F.when(~F.col("inside"), F.col("n"))), F.lit(0)).alias("out_of_range"),
     )
     result = per_file.select(
         "source_file",

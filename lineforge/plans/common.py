@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lineforge.session import use_jvm_case_mapping
 from lineforge.sources.tables import read_table, spread
 from lineforge.sources.topic import raw_lines
 
@@ -13,7 +12,6 @@ RECORD_KEY = ("partition", "offset")
 
 def records(spark: SparkSession, tables_dir: str, columns: list[str] | None = None, heavy: bool = False) -> DataFrame:
     """The raw topic's records; ``heavy`` spreads them first for per-row normalization."""
-    use_jvm_case_mapping(spark)
     df = read_table(spark, tables_dir, "raw_records", columns)
     return spread(df) if heavy else df
 
@@ -26,6 +24,5 @@ def lines(spark: SparkSession, tables_dir: str, heavy: bool = True) -> DataFrame
 
 def table(spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None, heavy: bool = False) -> DataFrame:
     """Stored table ``name``, projected to ``columns``; ``heavy`` spreads it for per-row work."""
-    use_jvm_case_mapping(spark)
     df = read_table(spark, tables_dir, name, columns)
     return spread(df) if heavy else df

@@ -19,13 +19,12 @@ from lineforge.functions.records import decode_utf8
 from lineforge.functions.stamps import processing_stamp
 from lineforge.operators import inbox, layers
 from lineforge.operators.reconcile import reconcile_layers
-from lineforge.plans.bronze_jobs import bronze_window, reprocessed_silver
+from lineforge.plans.bronze_jobs import bronze_window, read_silver, replace_window, reprocessed_silver, write_layers
 from lineforge.plans.common import lines, table
-from lineforge.session import use_jvm_case_mapping
 from lineforge.sinks import tables, topic
 from lineforge.sources.inbox import MAX_BYTES_PER_TRIGGER, read_drop_stream
-from lineforge.sources.tables import spread
-from lineforge.sources.topic import RAW_TOPIC, raw_lines, read_topic_stream
+from lineforge.sources.tables import spread, table_glob
+from lineforge.sources.topic import RAW_TOPIC, kafka_source_options, raw_lines, read_kafka_stream, read_topic_stream
 from lineforge.sources.workspace import new_run_dir
 from lineforge.streaming import layers as layer_stream
 from lineforge.streaming import resume, stages
@@ -35,9 +34,6 @@ DROP_LINE_KEY_SCHEMA = StructType(
     [StructField("path", StringType()), StructField("modified_at", TimestampType()), StructField("line_no", IntegerType())]
 )
 
-RAW_RECORDS_FILE = "raw_records.parquet"
-INBOX_FILES_FILE = "inbox_files.parquet"
-
 
 def _database(run_dir: str) -> str:
     return "lineforge_" + run_dir.rstrip("/").split("-")[-1]
@@ -51,8 +47,7 @@ def now_millis() -> datetime:
 
 def raw_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw topic table of the input folder as a stream from its earliest record."""
-    use_jvm_case_mapping(spark)
-    return read_topic_stream(spark, tables_dir, file_name=RAW_RECORDS_FILE)
+    return read_topic_stream(spark, table_glob(tables_dir, "raw_records"), max_bytes_per_trigger=MAX_BYTES_PER_TRIGGER)
 
 
 def run_layers(spark: SparkSession, records_stream: DataFrame, run_dir: str, on_sink_written=None):
@@ -76,6 +71,16 @@ def layers_from_raw_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layer_stream.layer_rows(spark, outputs)
 
 
+def start_layers_from_kafka(spark: SparkSession, bootstrap_servers: str, run_dir: str, max_offsets_per_trigger: int = 1_000_000):
+    """Start the layer job on the raw Kafka topic, one bounded batch per interval, until it is stopped.
+
+    Tables and checkpoint lie under ``run_dir``; a later start with the same folder goes on where this one ended.
+    """
+    records = read_kafka_stream(spark, kafka_source_options(bootstrap_servers, max_offsets_per_trigger=max_offsets_per_trigger))
+    outputs = layer_stream.create_outputs(spark, f"{run_dir}/tables", _database(run_dir), keep=RECORD_KEY_SCHEMA)
+    return layer_stream.start_layer_stream(raw_lines(records, keep=("partition", "offset")), outputs, f"{run_dir}/checkpoints/layers")
+
+
 def layer_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the layer job, then check each sink's row count and content against the input."""
     run_dir = new_run_dir(spark, "reconcile")
@@ -85,10 +90,9 @@ def layer_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The inbox's file drops as a stream, bounded to about 1 GB of input per micro-batch."""
-    use_jvm_case_mapping(spark)
     budget = None if max_files_per_trigger is not None else MAX_BYTES_PER_TRIGGER
     return read_drop_stream(
-        spark, tables_dir, file_name=INBOX_FILES_FILE, max_files_per_trigger=max_files_per_trigger, max_bytes_per_trigger=budget
+        spark, table_glob(tables_dir, "inbox_files"), max_files_per_trigger=max_files_per_trigger, max_bytes_per_trigger=budget
     )
 
 
@@ -293,15 +297,24 @@ def resume_from_committed_offsets(spark: SparkSession, tables_dir: str, group_id
 # Default window of bronze storage time to reprocess: one week of June 2026.
 WINDOW_START = "2026-06-08 00:00:00"
 WINDOW_END = "2026-06-15 00:00:00"
+# Processing time of the layers that the window is replaced in.
+EARLIER_RUN = datetime(2026, 7, 1, tzinfo=timezone.utc)
 
 
 def reprocess_bronze_window(
     spark: SparkSession, tables_dir: str, start: str = WINDOW_START, end: str = WINDOW_END, processed_at=None
 ) -> DataFrame:
-    """Silver rows rebuilt from the bronze rows stored in [start, end), with a fixed processing time."""
+    """Rebuild the silver and gold rows of the bronze rows stored in [start, end); return the silver ones.
+
+    The layers are built from the whole store first, as an earlier run would have left them. Then the
+    window's rows are replaced in both, and all others stay.
+    """
+    folder = new_run_dir(spark, "reprocess-window")
     bronze = table(spark, tables_dir, "bronze_store", ["line", "ingest_time", "stored_at"])
+    write_layers(reprocessed_silver(spread(bronze), EARLIER_RUN), folder)
     window = spread(bronze_window(bronze, start, end))
-    return reprocessed_silver(window, processed_at if processed_at is not None else now_millis())
+    replace_window(reprocessed_silver(window, processed_at if processed_at is not None else now_millis()), folder, start, end)
+    return bronze_window(read_silver(spark, folder), start, end)
 
 
 __all__ = [

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineforge.functions.records import header_bytes
+from lineforge.schemas import MESSAGE
 from lineforge.sinks.tables import REPLAY_COLUMNS
 
 # Full acknowledgement: the leader waits for every in-sync replica.
@@ -59,9 +61,13 @@ def publish_batch(df: DataFrame, path: str, stream_id: str, batch_id: int) -> No
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """The messages of a Parquet topic folder, in batch, without bookkeeping columns."""
-    df = spark.read.parquet(path)
-    return df.drop(*[c for c in REPLAY_COLUMNS if c in df.columns])
+    """The messages of a Parquet topic folder, in batch; none if nothing was ever published there."""
+    try:
+        return spark.read.schema(MESSAGE).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], MESSAGE)
 
 
 def header_value(headers: Column | str, name: str) -> Column:

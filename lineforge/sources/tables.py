@@ -9,6 +9,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(tables_dir: str, name: str) -> str:
+    """A pattern that matches only the table's path, for streams: it works for one file and for a folder of part files."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read table ``name`` stored as Parquet under ``tables_dir``; project early so the scan prunes."""
     df = spark.read.parquet(table_path(tables_dir, name))

@@ -15,7 +15,7 @@ from lineforge.schemas import TOPIC_RECORD
 
 RAW_TOPIC = "raw-data"
 REFINED_TOPIC = "refined-data"
-LAYER_CONSUMER_GROUP = "ai-data-pipeline-v1"
+LAYER_CONSUMER_GROUP = "lineforge-layers"
 
 
 def kafka_source_options(
@@ -32,32 +32,25 @@ def kafka_source_options(
         "startingOffsets": starting_offsets,
         "kafka.group.id": group_id,
         "failOnDataLoss": "true",
+        "includeHeaders": "true",
     }
     if max_offsets_per_trigger is not None:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     return options
 
 
-def read_topic(spark: SparkSession, path: str, file_name: str | None = None) -> DataFrame:
-    """Batch read of a Parquet topic folder (or of one Parquet file in a folder)."""
-    reader = spark.read.schema(TOPIC_RECORD).option("recursiveFileLookup", "true")
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
-    return reader.parquet(path)
-
-
 def read_topic_stream(
     spark: SparkSession,
     path: str,
-    file_name: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming read of a Parquet topic folder: every file is taken once, in arrival order."""
     reader = spark.readStream.schema(TOPIC_RECORD).option("recursiveFileLookup", "true")
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(path)
 
 

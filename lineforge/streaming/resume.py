@@ -29,9 +29,6 @@ DEFAULT_GROUP = "layer-writer-v1"
 # Kafka's code for "the earliest offset" in a startingOffsets document.
 EARLIEST = -2
 
-# A topic has at most this many partitions here; the start table is broadcast under this bound.
-MAX_TOPIC_PARTITIONS = 100_000
-
 
 def start_offsets(commits: DataFrame, group_id: str, topic: str | None = None) -> DataFrame:
     """Per partition the group committed on: the offset to start from, null meaning earliest."""
@@ -48,8 +45,7 @@ def kafka_starting_offsets(starts: DataFrame, topic: str, partitions: int) -> st
 
 def records_from_starts(records: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after the start of their partition; all records where no start is known."""
-    bounded = starts.limit(MAX_TOPIC_PARTITIONS)
-    joined = records.join(F.broadcast(bounded), "partition", "left")
+    joined = records.join(F.broadcast(starts), "partition", "left")
     keep = F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
     return joined.where(keep).drop("start_offset")
 

@@ -11,7 +11,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from lineforge.session import use_jvm_case_mapping
 
 
 @pytest.fixture(scope="session")
@@ -26,7 +25,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    use_jvm_case_mapping(session)
     # Tests run on one machine: give the session a shared folder of its own when none is set.
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="lineforge-tests-")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,18 @@ def ragged_index(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.asarray(starts, np.int64) - (ends - lengths), lengths) + np.arange(total, dtype=np.int64)
 
 
+def release_memory() -> None:
+    """Give free memory back to the system.
+
+    Spark reuses Python workers, and the allocators would keep what one stage has freed while the next
+    stage runs.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, sizes: pa.Array, most: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that the sizes of a slice's rows add up to at most ``most``; a larger row stands alone."""
     ends = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -40,6 +53,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_byt
     """Cut batches so that the texts of a slice hold at most ``max_bytes``; a longer text stands alone."""
     for batch in batches:
         yield from slices(batch, pc.binary_length(batch.column(column)), max_bytes)
+    batch = None
+    release_memory()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

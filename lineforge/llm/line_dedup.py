@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineforge.llm.arrays import mix, offsets_of, ragged_index, text_bytes, text_slices
+from lineforge.llm.arrays import mix, offsets_of, ragged_index, release_memory, text_bytes, text_slices
 from lineforge.llm.components import broadcast_if_small, components, stored, tasks_of
 from lineforge.llm.shingles import WORDS, Sets, distinct, set_hashes, word_hashes, word_runs
 from lineforge.sources.tables import read_table
@@ -148,7 +148,10 @@ def families(docs: DataFrame, ranks, percent: int) -> DataFrame:
         starts = np.flatnonzero(np.r_[True, rows["shingle"][1:] != rows["shingle"][:-1]][: len(rows)])
         sizes = np.diff(np.r_[starts, len(rows)])
         shared, centre = np.repeat(sizes > 1, sizes), np.repeat(rows["node"][starts], sizes)
-        return pa.table({"node": rows["node"][shared], "centre": centre[shared], "need": rows["need"][shared].astype(np.int32)})
+        found = pa.table({"node": rows["node"][shared], "centre": centre[shared], "need": rows["need"][shared].astype(np.int32)})
+        del rows, fresh, starts, sizes, shared, centre
+        release_memory()
+        return found
 
     shared = docs.select("text").mapInArrow(prefixes, "range long, rows binary").groupBy("range").applyInArrow(share, "node long, centre long, need int")
     close = shared.groupBy("node").agg(F.count("*").alias("n"), F.max("need").alias("need"), F.collect_set("centre").alias("centres")).where("n >= need")

@@ -14,6 +14,7 @@ import pyarrow as pa
 from lineforge.llm.arrays import mix, offsets_of, ragged_index, run_hashes, text_bytes
 
 WORDS = 5
+HASHED_BYTES = 1 << 20
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 _MULTIPLIERS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 _IS_WORD = ~np.isin(np.arange(256), list(WHITE_SPACE))
@@ -28,7 +29,14 @@ class Sets(NamedTuple):
 
 
 def word_hashes(flat: np.ndarray, offsets: np.ndarray) -> Sets:
-    """Hash of every word in order, and the offset of each text's first word."""
+    """Hash of every word in order, and the offset of each text's first word.
+
+    Many texts are hashed in parts, because hashing takes some fifty bytes of memory per byte of text.
+    """
+    if len(flat) > HASHED_BYTES and len(offsets) > 2:
+        half = int(np.clip(np.searchsorted(offsets, len(flat) // 2), 1, len(offsets) - 2))
+        left, right = word_hashes(flat[: offsets[half]], offsets[: half + 1]), word_hashes(flat[offsets[half] :], offsets[half:] - offsets[half])
+        return Sets(np.concatenate([left.hashes, right.hashes]), np.concatenate([left.offsets, right.offsets[1:] + left.offsets[-1]]))
     word = _IS_WORD[flat]
     first = np.zeros(len(flat) + 1, bool)
     first[offsets] = True

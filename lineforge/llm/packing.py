@@ -29,7 +29,9 @@ from lineforge.sources.tables import read_table
 TOKENIZER_FILE = "byte_bpe_50k.json"
 WINDOW = 1024
 #: Remainders of documents that are placed together; bounds a task's memory.
-GROUP_DOCS = 16_384
+GROUP_DOCS = 8192
+#: Pieces that the tokenizer gets at a time.
+ENCODED_PIECES = 8192
 #: Sequence ids of one task are consecutive from its partition number times this.
 IDS_PER_TASK = 1 << 40
 
@@ -109,7 +111,8 @@ def load_tokenizer(path: str) -> PieceTable:
     tokenizer.encode_special_tokens = True
 
     def encode_pieces(pieces: list[str]) -> Tokens:
-        ids = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        batches = (pieces[k : k + ENCODED_PIECES] for k in range(0, len(pieces), ENCODED_PIECES))
+        ids = [e.ids for batch in batches for e in tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
         offsets = offsets_of(np.fromiter(map(len, ids), np.int64, len(ids)))
         return Tokens(np.fromiter((i for x in ids for i in x), np.int32, int(offsets[-1])), offsets)
 
@@ -162,21 +165,21 @@ def pack(df: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str =
             filled = offsets_of(length)[:-1]
             offset = filled - np.repeat(filled[offsets_of(counts)[:-1]], counts)
             begin = doc_tokens - lengths  # of the remainder within its document
-            for a in range(0, len(item), 8192):
-                s = slice(a, a + 8192)
+            for a in range(0, len(item), 2048):
+                s = slice(a, a + 2048)
                 yield rows(doc_ids, item[s], begin[item[s]] + start[s], length[s], doc_tokens, next_id + sequence[s], offset[s], offsets_of(lengths)[item[s]] + start[s], ids)
             next_id += len(placed)
 
         group, waiting = [], 0
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=1 << 20):
             ids, offsets = with_end(encode_texts(batch.column("text").to_pylist(), pieces), end_id)
             doc_tokens = np.diff(offsets)
             full = doc_tokens // window
             if total := int(full.sum()):
                 at = np.repeat(np.arange(len(full)), full)
                 start = ragged_index(np.zeros(len(full)), full) * window
-                for a in range(0, total, 4096):
-                    s = slice(a, a + 4096)
+                for a in range(0, total, 1024):
+                    s = slice(a, a + 1024)
                     n = len(at[s])
                     yield rows(batch.column("doc_id"), at[s], start[s], np.full(n, window), doc_tokens, next_id + np.arange(n), np.zeros(n, np.int64), offsets[at[s]] + start[s], ids)
                     next_id += n

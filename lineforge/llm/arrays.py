@@ -32,6 +32,7 @@ def release_memory() -> None:
     Spark reuses Python workers, and the allocators would keep what one stage has freed while the next
     stage runs.
     """
+    _POWERS.clear()
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
@@ -49,10 +50,13 @@ def slices(batch: pa.RecordBatch, sizes: pa.Array, most: int) -> Iterator[pa.Rec
         start = stop
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = MAX_SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of a slice hold at most ``max_bytes``; a longer text stands alone."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = MAX_SLICE_BYTES, row_bytes: int = 0) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the texts of a slice hold at most ``max_bytes``; a longer text stands alone.
+
+    ``row_bytes`` counts for every text besides its own bytes, null or not.
+    """
     for batch in batches:
-        yield from slices(batch, pc.binary_length(batch.column(column)), max_bytes)
+        yield from slices(batch, pc.add(pc.fill_null(pc.binary_length(batch.column(column)), 0), row_bytes), max_bytes)
     batch = None
     release_memory()
 

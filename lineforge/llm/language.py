@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineforge.llm.arrays import text_bytes, text_slices
+from lineforge.llm.arrays import offsets_of, release_memory, text_bytes, text_slices
 from lineforge.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -30,6 +30,10 @@ ROUNDS = 10
 #: A text is rejected below this share of the lowest cosine among the training texts of its language.
 REJECT_BELOW = 0.3
 SLICE_BYTES = 1 << 20
+#: Counted for every text besides its bytes, so that many short texts don't share a slice.
+ROW_BYTES = FEATURES
+#: A non-zero entry of a stored vector.
+TERM = np.dtype([("feature", "<u2"), ("value", "<f4")])
 
 #: A-Z become a-z; digits, white space and ASCII punctuation become one separator.
 _FOLD = np.array([b | 0x20 if chr(b).isalpha() and b < 128 else b if b > 127 else 0x20 for b in range(256)], np.uint32)
@@ -61,8 +65,19 @@ def counts(texts: pa.Array) -> np.ndarray:
     return np.log1p(out.reshape(len(texts), FEATURES)).astype(np.float32)
 
 
+def packed_vectors(rows: np.ndarray) -> pa.Array:
+    """The non-zero entries of every row, as bytes."""
+    row, feature = np.nonzero(rows)
+    terms = np.empty(len(row), TERM)
+    terms["feature"], terms["value"] = feature, rows[row, feature]
+    ends = offsets_of(np.bincount(row, minlength=len(rows)) * TERM.itemsize).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(terms)])
+
+
 def unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
+    """Scale every row to length 1, in place."""
+    rows /= np.maximum(np.sqrt(np.einsum("ij,ij->i", rows, rows)), 1e-12)[:, None]
+    return rows
 
 
 def cluster(vectors: np.ndarray, clusters: int) -> tuple[np.ndarray, float]:
@@ -75,7 +90,7 @@ def cluster(vectors: np.ndarray, clusters: int) -> tuple[np.ndarray, float]:
     centroids = vectors[chosen]
     for _ in range(ROUNDS):
         own = (vectors @ centroids.T).argmax(axis=1)
-        centroids = unit(np.stack([vectors[own == c].sum(axis=0) if (own == c).any() else centroids[c] for c in range(len(centroids))]))
+        centroids = unit(np.stack([(own == c).astype(np.float32) @ vectors if (own == c).any() else centroids[c] for c in range(len(centroids))]))
     return centroids, float((vectors @ centroids.T).max(axis=1).min())
 
 
@@ -92,18 +107,22 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", sample:
     chosen = rows.join(F.broadcast(sizes), "lang").where(chance * F.col("count") < sample).select("text", "lang")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([row.tobytes() for row in counts(batch.column("text"))])], names=["lang", "vector"])
-
-    def stack(column: pd.Series) -> np.ndarray:
-        return np.stack([np.frombuffer(v, np.float32) for v in column])
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES, row_bytes=ROW_BYTES):
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), packed_vectors(counts(batch.column("text")))], names=["lang", "vector"])
 
     def spread(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"n": [len(group)], "texts": [(stack(group["vector"]) > 0).sum(axis=0).astype(np.int64).tobytes()]})
+        texts = np.zeros(FEATURES, np.int64)
+        for vector in group["vector"]:
+            texts[np.frombuffer(vector, TERM)["feature"]] += 1
+        return pd.DataFrame({"n": [len(group)], "texts": [texts.tobytes()]})
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
-        weighted = unit(stack(group.sort_values("vector")["vector"]) * weights)
-        found, lowest = cluster(weighted, clusters)
+        weighted = np.zeros((len(group), FEATURES), np.float32)
+        for row, vector in zip(weighted, group["vector"].sort_values()):
+            terms = np.frombuffer(vector, TERM)
+            row[terms["feature"]] = terms["value"] * weights[terms["feature"]]
+        found, lowest = cluster(unit(weighted), clusters)
+        release_memory()
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": [c.astype(np.float32).tobytes() for c in found], "floor": lowest * REJECT_BELOW})
 
     features = chosen.mapInArrow(vectors, "lang string, vector binary").persist()
@@ -133,7 +152,7 @@ def identify(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, centroids, floors, weights = shared.value
         names = np.array([*languages, UNDETERMINED], object)
-        for batch in text_slices(batches, text, SLICE_BYTES):
+        for batch in text_slices(batches, text, SLICE_BYTES, ROW_BYTES):
             known = batch.column("_has_letter").to_numpy(zero_copy_only=False).astype(bool)
             best, score = np.full(len(known), len(languages)), np.zeros(len(known))
             if len(languages):

@@ -46,6 +46,7 @@ def _nfkc_batch(lines: pd.Series) -> pd.Series:
 
 
 _nfkc_udf = F.pandas_udf(_nfkc_batch, StringType())
+_nfkc_once_udf = F.pandas_udf(_nfkc_batch, StringType()).asNondeterministic()
 
 
 def nfkc(c: Column | str) -> Column:
@@ -82,6 +83,15 @@ def normalize(c: Column | str) -> Column:
     return normalize_after_nfkc(nfkc(c))
 
 
+def normalize_once(c: Column | str) -> Column:
+    """``normalize`` for a result that a later filter reads.
+
+    Spark moves a filter below a deterministic expression and computes it there a second time. This
+    one stays where it is, so filters above it aren't pushed to the scan either.
+    """
+    return normalize_after_nfkc(_nfkc_once_udf(_col(c)))
+
+
 def character_count(c: Column | str) -> Column:
     """Number of Unicode code points, as INT."""
     return F.char_length(_col(c)).cast("int")

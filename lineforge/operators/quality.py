@@ -27,6 +27,7 @@ from lineforge.functions.text import (
     lowercase,
     nfkc,
     normalize,
+    normalize_once,
     rejection_reason,
 )
 from lineforge.operators.layers import valid_lines
@@ -119,8 +120,8 @@ def unstable_normalization(lines: DataFrame, keep: Sequence[str] = ("partition",
 
     A normalized ASCII line is stable, so only non-ASCII results take the second pass.
     """
-    once = valid_lines(lines).select(*keep, normalize("line").alias("once"))
-    twice = once.where(F.col("once").rlike(NON_ASCII)).withColumn("twice", normalize("once"))
+    once = valid_lines(lines).select(*keep, normalize_once("line").alias("once"))
+    twice = once.where(F.col("once").rlike(NON_ASCII)).withColumn("twice", normalize_once("once"))
     return twice.where(F.col("twice") != F.col("once")).select(*keep, "once", "twice")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineforge.functions.text import normalize_once
 from lineforge.operators import layers, quality, sketches
 from lineforge.plans.common import lines, records
 from lineforge.sources.topic import raw_lines
@@ -54,7 +55,7 @@ def distinct_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _gold_with_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs = records(spark, tables_dir, ["key", "value", "timestamp"], heavy=True)
     base = raw_lines(recs.withColumn("source_key", F.col("key")), keep=("source_key",))
-    return layers.normalized(base, keep=("source_key",))
+    return layers.valid_lines(base).select("source_key", normalize_once("line").alias("normalized_line"))
 
 
 def top_repeated_normalized_lines(spark: SparkSession, tables_dir: str, top: int = 100) -> DataFrame:

@@ -198,7 +198,7 @@ def export_refined_json_files(spark: SparkSession, tables_dir: str, processed_at
 
 
 def chained_topic_stages(spark: SparkSession, tables_dir: str, processed_at=None) -> DataFrame:
-    """Clean in three chained streams, each with its own topic and checkpoint; the last topic parsed."""
+    """Clean in three chained streams, each with its own topic and checkpoint; every topic also lands in a table."""
     run_dir = new_run_dir(spark, "chained")
     level1, level2, refined = (f"{run_dir}/topics/{n}" for n in ("valid_lines", "normalized_lines", "refined"))
     stamp = processed_at if processed_at is not None else now_millis()
@@ -210,15 +210,20 @@ def chained_topic_stages(spark: SparkSession, tables_dir: str, processed_at=None
     s3 = stages.refined_from_normalized(stages.read_messages_stream(spark, level2), stamp)
     stages.run_to_end(stages.write_messages(s3, f"{run_dir}/checkpoints/stage3", path=refined, available_now=True))
 
-    back = topic.read_messages(spark, refined)
-    parsed = back.select("headers", F.from_json(F.col("value").cast("string"), "original_line string, normalized_line string, character_count int").alias("r"))
-    return parsed.select(
-        topic.header_value("headers", "partition").cast("int").alias("partition"),
-        topic.header_value("headers", "offset").cast("bigint").alias("offset"),
-        "r.original_line",
-        "r.normalized_line",
-        "r.character_count",
-    )
+    line = decode_utf8("value").alias("line")
+    as_json = lambda fields: F.from_json(F.col("value").cast("string"), fields)
+    _store_stage(spark, level1, line, f"{run_dir}/tables/valid_lines")
+    _store_stage(spark, level2, F.inline(F.array(as_json("original_line string, normalized_line string"))), f"{run_dir}/tables/normalized_lines")
+    fields = "original_line string, normalized_line string, character_count int"
+    return _store_stage(spark, refined, F.inline(F.array(as_json(fields))), f"{run_dir}/tables/refined_lines")
+
+
+def _store_stage(spark: SparkSession, topic_dir: str, values, path: str) -> DataFrame:
+    """Write a stage's messages as a table keyed by the raw record they came from, and read it back."""
+    number = lambda name, kind: topic.header_value("headers", name).cast(kind).alias(name)
+    rows = topic.read_messages(spark, topic_dir).select(number("partition", "int"), number("offset", "bigint"), values)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 QUALITY_SCHEMA = StructType(
@@ -241,11 +246,10 @@ def ingest_quality_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables.create_database(spark, db, f"{run_dir}/tables")
     name = tables.create_table(spark, db, "quality_by_minute", QUALITY_SCHEMA, f"{run_dir}/tables/quality_by_minute", replayable=True)
     checkpoint = f"{run_dir}/checkpoints/quality"
-    query = stages.quality_by_minute_stream(
-        raw_topic_stream(spark, tables_dir), checkpoint, name, layer_stream.stream_id_for(checkpoint), available_now=True
-    )
+    stream_id = layer_stream.stream_id_for(checkpoint)
+    query = stages.quality_by_minute_stream(raw_topic_stream(spark, tables_dir), checkpoint, name, stream_id, available_now=True)
     stages.run_to_end(query)
-    return stages.latest_minutes(spark, name)
+    return stages.latest_minutes(spark, name, stream_id)
 
 
 READ_ROWS_SCHEMA = StructType(

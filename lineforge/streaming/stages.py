@@ -139,9 +139,12 @@ def quality_by_minute_stream(records: DataFrame, checkpoint: str, table: str, st
     )
 
 
-def latest_minutes(spark: SparkSession, table: str) -> DataFrame:
-    """The current counts per minute: for each minute, the row of the latest batch that changed it."""
-    rows = spark.table(table)
+def latest_minutes(spark: SparkSession, table: str, stream_id: str) -> DataFrame:
+    """The current counts per minute of one stream: for each minute, the row of the latest batch that changed it.
+
+    Batch ids begin anew with every checkpoint, so those of different streams can't be compared.
+    """
+    rows = spark.table(table).where(F.col("stream_id") == stream_id)
     value_cols = [c for c in rows.columns if c not in ("minute", *tables.REPLAY_COLUMNS)]
     latest = rows.groupBy("minute").agg(F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("v"))
     return latest.select("minute", *[F.col(f"v.{c}").alias(c) for c in value_cols])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lineforge.operators import quality, topic_stats
+from lineforge.operators import quality, refined_lag, topic_stats
 from lineforge.plans.common import records, table
 from lineforge.sources.topic import RAW_TOPIC
 
@@ -116,3 +116,8 @@ def per_file_line_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         "first_ts",
         "last_ts",
     )
+
+
+def refined_topic_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each partition of the refined topic trails the raw records it was made from."""
+    return refined_lag.lag_by_partition(table(spark, tables_dir, "refined_messages"), records(spark, tables_dir, ["partition", "offset", "timestamp", "value"]))

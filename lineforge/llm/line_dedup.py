@@ -37,6 +37,8 @@ SLICE_BYTES = 1 << 20
 RARITY_BUCKETS = 1 << 16
 #: A line is compared only if it shares so many of its prefix shingles with other lines; prefixes are longer by as many.
 SHARED = 4
+#: Ranges of shingles per shuffle partition, by a power of two; a task holds one range at a time.
+RANGE_BITS = 2
 PREFIX = np.dtype([("shingle", "<u8"), ("node", "<i8"), ("need", "u1")])
 
 
@@ -123,7 +125,7 @@ def families(docs: DataFrame, ranks, percent: int) -> DataFrame:
     The prefix shingles are split by ranges of their hash, and a task finds the lines that share one
     within its range.
     """
-    bits = max(1, math.ceil(math.log2(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))))
+    bits = max(1, math.ceil(math.log2(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))) + RANGE_BITS
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, max_bytes=SLICE_BYTES):
@@ -138,10 +140,11 @@ def families(docs: DataFrame, ranks, percent: int) -> DataFrame:
             rows["node"], rows["need"] = np.repeat(node, length), np.repeat(need, length)
             part = (mix(rows["shingle"]) >> np.uint64(64 - bits)).astype(np.int64)
             rows, cuts = rows[np.argsort(part, kind="stable")], offsets_of(np.bincount(part, minlength=1 << bits))
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(1 << bits)), pa.array([rows[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())], names=["range", "rows"])
+            some = np.flatnonzero(np.diff(cuts))
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array([rows[a:b].tobytes() for a, b in zip(cuts[some], cuts[some + 1])], pa.binary())], names=["range", "rows"])
 
     def share(table: pa.Table) -> pa.Table:
-        rows = np.frombuffer(b"".join(table["rows"].to_pylist()), PREFIX)
+        rows = np.frombuffer(b"".join(value.as_buffer() for value in table["rows"]), PREFIX)
         rows = rows[np.lexsort((rows["node"], rows["shingle"]))]
         fresh = np.r_[True, rows["shingle"][1:] != rows["shingle"][:-1]][: len(rows)]
         rows = rows[fresh | np.r_[True, rows["node"][1:] != rows["node"][:-1]][: len(rows)]]

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineforge.llm.arrays import offsets_of, ragged_index, text_slices
+from lineforge.llm.arrays import offsets_of, ragged_index, release_memory, text_slices
 from lineforge.llm.pretokens import PieceTable, Tokens, encode_texts
 from lineforge.sources.tables import read_table
 
@@ -32,6 +32,10 @@ WINDOW = 1024
 GROUP_DOCS = 8192
 #: Pieces that the tokenizer gets at a time.
 ENCODED_PIECES = 8192
+#: Pieces whose ids a worker remembers; frequent ones soon return after it starts anew.
+KNOWN_PIECES = 250_000
+#: Text that a task tokenizes at a time.
+SLICE_BYTES = 1 << 19
 #: Sequence ids of one task are consecutive from its partition number times this.
 IDS_PER_TASK = 1 << 40
 
@@ -116,7 +120,7 @@ def load_tokenizer(path: str) -> PieceTable:
         offsets = offsets_of(np.fromiter(map(len, ids), np.int64, len(ids)))
         return Tokens(np.fromiter((i for x in ids for i in x), np.int32, int(offsets[-1])), offsets)
 
-    return PieceTable(encode_pieces)
+    return PieceTable(encode_pieces, KNOWN_PIECES)
 
 
 def with_end(tokens: Tokens, end_id: int) -> Tokens:
@@ -171,7 +175,7 @@ def pack(df: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str =
             next_id += len(placed)
 
         group, waiting = [], 0
-        for batch in text_slices(batches, max_bytes=1 << 20):
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             ids, offsets = with_end(encode_texts(batch.column("text").to_pylist(), pieces), end_id)
             doc_tokens = np.diff(offsets)
             full = doc_tokens // window
@@ -192,6 +196,8 @@ def pack(df: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str =
                 group, waiting = [], 0
         if group:
             yield from close(group)
+        group = []
+        release_memory()
 
     return source.mapInArrow(run, schema)
 

@@ -33,7 +33,7 @@ GROUP_DOCS = 8192
 #: Pieces that the tokenizer gets at a time.
 ENCODED_PIECES = 8192
 #: Pieces whose ids a worker remembers; frequent ones soon return after it starts anew.
-KNOWN_PIECES = 250_000
+KNOWN_PIECES = 500_000
 #: Text that a task tokenizes at a time.
 SLICE_BYTES = 1 << 19
 #: Sequence ids of one task are consecutive from its partition number times this.

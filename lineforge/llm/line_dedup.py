@@ -1,7 +1,8 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or nearly.
 
-A line is a set of five-word shingles. It goes when an earlier line, by document id and position, has
-a Jaccard similarity of 0.75 or more with it. This is a set-similarity join that loses no match:
+A line is a set of five-word shingles; a line of fewer words is one shingle, so it repeats only a line
+of the same words. A line goes when an earlier line, by document id and position, has a Jaccard
+similarity of 0.75 or more with it. This is a set-similarity join that loses no match:
 
 1. Shingles are ordered by how rare they are in the corpus. Two sets that similar share shingles in
    their prefixes, the rarest quarter of each and a few more. Lines that share enough of their prefix
@@ -9,7 +10,8 @@ a Jaccard similarity of 0.75 or more with it. This is a set-similarity join that
 2. Each family is joined in a task. Prefix, position and length filters choose which earlier lines to
    compare, and the full sets decide.
 
-Lines that are equal as sets are found before that by a hash of the set.
+Lines that are equal as sets are found by a hash of the set. Sets too small to be similar to any other
+than an equal one take no part in the join.
 """
 
 from __future__ import annotations
@@ -43,7 +45,7 @@ PREFIX = np.dtype([("shingle", "<u8"), ("node", "<i8"), ("need", "u1")])
 
 
 def line_sets(texts: pa.Array, ranks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, Sets]:
-    """Text row, line number and shingle set of each line that has at least five words.
+    """Text row, line number and shingle set of each line that has a word.
 
     With ``ranks``, the rank of each bucket by frequency, shingles are recoded one to one so that
     their numeric order is from rare to frequent.
@@ -53,7 +55,7 @@ def line_sets(texts: pa.Array, ranks: np.ndarray | None = None) -> tuple[np.ndar
     row, number = np.repeat(np.arange(len(texts)), counts), ragged_index(np.zeros(len(texts)), counts)
     words = word_hashes(*text_bytes(lines.flatten()))
     lengths = np.diff(words.offsets)
-    kept = np.flatnonzero(lengths >= WORDS)
+    kept = np.flatnonzero(lengths)
     words = Sets(words.hashes[ragged_index(words.offsets[kept], lengths[kept])], offsets_of(lengths[kept]))
     runs = word_runs(words, WORDS)
     if ranks is not None:
@@ -132,6 +134,8 @@ def families(docs: DataFrame, ranks, percent: int) -> DataFrame:
             sets = line_sets(batch.column("text"), ranks.value)[2]
             node, first = np.unique(set_hashes(without_ranks(sets, ranks.value))[0], return_index=True)
             sizes = np.diff(sets.offsets)[first]
+            joined = 100 * sizes >= percent * (sizes + 1)  # the most similar of all other sets has one member more
+            node, first, sizes = node[joined], first[joined], sizes[joined]
             overlap = -(-percent * sizes // 100)
             need = np.minimum(overlap, SHARED)
             length = sizes - overlap + need
@@ -186,9 +190,8 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 def dedup_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """``df`` without the lines that repeat an earlier one, and with ``removed_lines``, how many went.
 
-    The first of several equal or similar lines stays. Lines of fewer than five words always stay,
-    and so do all rows and other columns; a document can end up with an empty text. A null text stays
-    null. Document ids are whole numbers and unique; rows without one are left as they are.
+    The first of several equal or similar lines stays. Lines without words always stay, and so do all
+    rows and other columns; a document can end up with an empty text. A null text stays null. Document ids are whole numbers and unique; rows without one are left as they are.
     """
     docs = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
     repeated = stored(repeated_lines(docs, percent))

@@ -8,7 +8,7 @@ from lineforge.llm.components import components, tasks_of
 from lineforge.llm.line_dedup import dedup_lines
 from lineforge.llm.shingle_join import links, similar_documents
 from lineforge.llm.shingles import Sets
-from tests.llm.samples import EMPTY, SCHEMA, shingles, similar, texts, words
+from tests.llm.samples import EMPTY, SCHEMA, shingles, similar, texts
 
 
 def test_classes_equal_all_pairs(spark):
@@ -50,13 +50,20 @@ def test_lines_that_repeat_an_earlier_one_go(spark):
         kept = []
         for line in (text or "").split("\n"):
             own = shingles(line)
-            if len(words(line)) < 5 or not any(similar(own, other) for other in before):
+            if not any(similar(own, other) for other in before):
                 kept.append(line)
-            if len(words(line)) >= 5:
-                before.append(own)
+            before.append(own)
         assert found[doc_id] == (None if text is None else "\n".join(kept))
 
 
+def test_short_and_unspaced_lines_that_repeat_go(spark):
+    unspaced = "本文档介绍如何安装和使用该软件，请先阅读全部说明。"
+    page = "Contents\n\nA line that has more than five words\nRead more"
+    rows = [(1, page), (2, page), (3, f"{unspaced}\nnew"), (4, f"READ  more\nRead more today\n{unspaced}")]
+    found = {r.doc_id: (r.text, r.removed_lines) for r in dedup_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {1: (page, 0), 2: ("", 3), 3: (f"{unspaced}\nnew", 0), 4: ("Read more today", 2)}
+
+
 def test_components_and_tasks(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, 103), (103, 101), (7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}

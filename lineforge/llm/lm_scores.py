@@ -8,7 +8,8 @@ itself.
 Documents are dealt to blocks. Each block counts its distinct n-grams, splits them by ranges of their
 hash, and sends every range to the task that holds that part of the count table. The task adds up the
 counts of all blocks and sends each block the totals it asked for. A frequent n-gram is thus one entry
-per block, and no task holds more than its range.
+per block, and no task holds more than its range. Numbers travel compressed, hashes as the steps between
+them, because the n-grams of a text take far more room than the text.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from lineforge.llm.arrays import mix, offsets_of, text_bytes, text_slices
 from lineforge.llm.shingles import Sets, word_hashes
 from lineforge.sources.tables import read_table
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 #: Text that one block holds, about.
 BLOCK_BYTES = 8 << 20
@@ -52,6 +53,18 @@ def distinct_counts(values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return hashes[hashes > 0], counts[hashes > 0]
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed by their lowest bytes, then the next ones, and so on."""
+    planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * size, codec="zstd"), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+
+
 def own_counts(ids: np.ndarray, document: np.ndarray, size: int) -> np.ndarray:
     """How often each n-gram occurs in its own document."""
     _, inverse, counts = np.unique(document * size + ids, return_inverse=True, return_counts=True)
@@ -100,22 +113,22 @@ def score_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text", o
         parts = [slice(cuts[k], cuts[k + 1]) for k in some]
         return pa.table({
             "block": pa.array(np.full(len(some), table["block"][0].as_py()), pa.int32()), "range": pa.array(some, pa.int32()),
-            "hashes": pa.array([hashes[p].tobytes() for p in parts], pa.binary()), "counts": pa.array([counts[p].tobytes() for p in parts], pa.binary()),
+            "hashes": pa.array([packed(np.diff(hashes[p], prepend=np.uint64(0))) for p in parts], pa.binary()), "counts": pa.array([packed(counts[p]) for p in parts], pa.binary()),
         })
 
     def answer(table: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(h, np.uint64) for h in table["hashes"].to_pylist()]
+        asked = [np.cumsum(unpacked(h), dtype=np.uint64) for h in table["hashes"].to_pylist()]
         hashes, inverse = np.unique(np.concatenate(asked), return_inverse=True)
         totals = np.zeros(len(hashes), np.int64)
-        np.add.at(totals, inverse, np.frombuffer(b"".join(table["counts"].to_pylist()), np.int64))
+        np.add.at(totals, inverse, np.concatenate([unpacked(c) for c in table["counts"].to_pylist()]).view(np.int64))
         answers, ends = totals[inverse], offsets_of(np.array([len(a) for a in asked]))
-        return table.select(["block", "range"]).append_column("totals", pa.array([answers[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary()))
+        return table.select(["block", "range"]).append_column("totals", pa.array([packed(answers[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.binary()))
 
     def score(texts: pa.Table, totals: pa.Table) -> pa.Table:
         words = words_of(texts)
         lengths, sums = np.diff(words.offsets), np.zeros(texts.num_rows)
         if len(words.hashes):
-            counts = np.frombuffer(b"".join(totals.sort_by("range")["totals"].to_pylist()), np.int64)
+            counts = np.concatenate([unpacked(t) for t in totals.sort_by("range")["totals"].to_pylist()]).view(np.int64)
             hashes, _ = distinct_counts(grams(words, order))
             some = np.flatnonzero(lengths)
             sums[some] = np.add.reduceat(log_scores(words, order, total, hashes, counts), words.offsets[some])
@@ -127,5 +140,5 @@ def score_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text", o
 
 
 def document_lm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score all documents by the bigrams and words of the rest of the corpus."""
+    """Score all documents by the words, bigrams and trigrams of the rest of the corpus."""
     return score_documents(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))

@@ -50,14 +50,18 @@ def test_scores_leave_the_own_document_out(spark):
     rows = texts()
     found = {r.doc_id: r for r in lm_scores.score_documents(spark.createDataFrame(rows, SCHEMA), block_bytes=20_000).collect()}
     split = {doc_id: words(text) for doc_id, text in rows}
-    singles, pairs = Counter(w for x in split.values() for w in x), Counter(p for x in split.values() for p in zip(x, x[1:]))
-    total = sum(singles.values())
+    runs = lambda own: Counter(own[k : k + n] for n in (1, 2, 3) for k in range(len(own) - n + 1))
+    split = {doc_id: tuple(own) for doc_id, own in split.items()}
+    every, total = sum((runs(own) for own in split.values()), Counter()), sum(map(len, split.values()))
     for doc_id, own in split.items():
-        mine, own_pairs, score = Counter(own), Counter(zip(own, own[1:])), 0.0
-        for k, word in enumerate(own):
-            seen = pairs[own[k - 1], word] - own_pairs[own[k - 1], word] if k else 0
-            alone = max(singles[word] - mine[word], 0.5) / (total - len(own)) * (0.4 if k else 1)
-            score += math.log(seen / (singles[own[k - 1]] - mine[own[k - 1]]) if seen else alone)
+        mine, score = runs(own), 0.0
+        seen = lambda run: every[run] - mine[run]
+        for k in range(len(own)):
+            share = max(seen(own[k : k + 1]), 0.5) / max(total - len(own), 1)
+            for n in range(2, min(k + 1, 3) + 1):
+                run = own[k - n + 1 : k + 1]
+                share = seen(run) / seen(run[:-1]) if seen(run) else 0.4 * share
+            score += math.log(share)
         assert found[doc_id].n_words == len(own)
         assert math.isclose(found[doc_id].log_score, score, rel_tol=1e-9, abs_tol=1e-9)
     assert lm_scores.score_documents(spark.createDataFrame(EMPTY, SCHEMA)).count() == 0

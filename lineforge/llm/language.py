@@ -3,7 +3,8 @@
 A text becomes a vector of hashed byte n-grams weighted by TF-IDF. Each language is described by the
 centroids of a few clusters of its labelled texts, because texts of one language differ in kind
 (prose, tables, lists). A text gets the language of the centroid with the highest cosine. It is
-rejected when that cosine is far below what any training text of the language reaches.
+rejected when that cosine is far below what nearly all training texts of the language reach. A very
+short text has few n-grams and so a low cosine in any language; it must only not be far below them all.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +29,11 @@ SIZES = (1, 2, 3)
 SAMPLE_PER_LANGUAGE = 2000
 CLUSTERS = 4
 ROUNDS = 10
-#: A text is rejected below this share of the lowest cosine among the training texts of its language.
+#: A text is rejected below this share of the cosine that all but ``ODD_SHARE`` of its language's training texts reach.
 REJECT_BELOW = 0.3
+ODD_SHARE = 0.05
+#: Texts of fewer bytes are held against the lowest cosine instead.
+SHORT_BYTES = 64
 SLICE_BYTES = 1 << 20
 #: Counted for every text besides its bytes, so that many short texts don't share a slice.
 ROW_BYTES = FEATURES
@@ -40,7 +45,7 @@ _FOLD = np.array([b | 0x20 if chr(b).isalpha() and b < 128 else b if b > 127 els
 
 
 class Model(NamedTuple):
-    """Centroids with their languages, the cosine below which each rejects a text, and the n-gram weights."""
+    """Centroids with their languages, the cosines below which each rejects a longer and a short text, and the n-gram weights."""
 
     languages: list[str]
     centroids: np.ndarray
@@ -74,14 +79,18 @@ def packed_vectors(rows: np.ndarray) -> pa.Array:
     return pa.BinaryArray.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(terms)])
 
 
+def is_short(texts: pa.Array) -> pa.Array:
+    return pc.less(pc.fill_null(pc.binary_length(texts), 0), SHORT_BYTES)
+
+
 def unit(rows: np.ndarray) -> np.ndarray:
     """Scale every row to length 1, in place."""
     rows /= np.maximum(np.sqrt(np.einsum("ij,ij->i", rows, rows)), 1e-12)[:, None]
     return rows
 
 
-def cluster(vectors: np.ndarray, clusters: int) -> tuple[np.ndarray, float]:
-    """Spherical k-means of unit vectors; the centroids, and the lowest cosine of a vector with its nearest."""
+def cluster(vectors: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:
+    """Spherical k-means of unit vectors; the centroids, and the cosine of every vector with its nearest."""
     chosen = [0]
     near = vectors @ vectors[0]
     for _ in range(min(clusters, len(vectors)) - 1):  # begin with texts that are far from one another
@@ -91,7 +100,7 @@ def cluster(vectors: np.ndarray, clusters: int) -> tuple[np.ndarray, float]:
     for _ in range(ROUNDS):
         own = (vectors @ centroids.T).argmax(axis=1)
         centroids = unit(np.stack([(own == c).astype(np.float32) @ vectors if (own == c).any() else centroids[c] for c in range(len(centroids))]))
-    return centroids, float((vectors @ centroids.T).max(axis=1).min())
+    return centroids, (vectors @ centroids.T).max(axis=1)
 
 
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang", sample: int = SAMPLE_PER_LANGUAGE, clusters: int = CLUSTERS) -> Model:
@@ -108,7 +117,7 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", sample:
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, max_bytes=SLICE_BYTES, row_bytes=ROW_BYTES):
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), packed_vectors(counts(batch.column("text")))], names=["lang", "vector"])
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), packed_vectors(counts(batch.column("text"))), is_short(batch.column("text"))], names=["lang", "vector", "short"])
 
     def spread(group: pd.DataFrame) -> pd.DataFrame:
         texts = np.zeros(FEATURES, np.int64)
@@ -118,24 +127,27 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", sample:
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
         weighted = np.zeros((len(group), FEATURES), np.float32)
-        for row, vector in zip(weighted, group["vector"].sort_values()):
+        group = group.sort_values(["vector", "short"])
+        for row, vector in zip(weighted, group["vector"]):
             terms = np.frombuffer(vector, TERM)
             row[terms["feature"]] = terms["value"] * weights[terms["feature"]]
-        found, lowest = cluster(unit(weighted), clusters)
+        found, cosines = cluster(unit(weighted), clusters)
+        longer = cosines[~group["short"].to_numpy(bool)]
+        usual = np.quantile(longer if len(longer) else cosines, ODD_SHARE)
         release_memory()
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": [c.astype(np.float32).tobytes() for c in found], "floor": lowest * REJECT_BELOW})
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": [c.astype(np.float32).tobytes() for c in found], "floor": usual * REJECT_BELOW, "short_floor": cosines.min() * REJECT_BELOW})
 
-    features = chosen.mapInArrow(vectors, "lang string, vector binary").persist()
+    features = chosen.mapInArrow(vectors, "lang string, vector binary, short boolean").persist()
     try:
         totals = features.groupBy("lang").applyInPandas(spread, "n long, texts binary").collect()
         n = sum(row.n for row in totals)
         texts = sum((np.frombuffer(row.texts, np.int64) for row in totals), np.zeros(FEATURES, np.int64))
         weights = np.log((1 + n) / (1 + texts)).astype(np.float32) + np.float32(0.1)
-        found = sorted(features.groupBy("lang").applyInPandas(centroids, "lang string, centroid binary, floor double").collect())
+        found = sorted(features.groupBy("lang").applyInPandas(centroids, "lang string, centroid binary, floor double, short_floor double").collect())
     finally:
         features.unpersist()
     stacked = np.stack([np.frombuffer(row.centroid, np.float32) for row in found]) if found else np.zeros((0, FEATURES), np.float32)
-    return Model([row.lang for row in found], stacked, np.array([row.floor for row in found]), weights)
+    return Model([row.lang for row in found], stacked, np.array([(row.floor, row.short_floor) for row in found]).reshape(-1, 2), weights)
 
 
 def identify(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
@@ -154,12 +166,13 @@ def identify(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
         names = np.array([*languages, UNDETERMINED], object)
         for batch in text_slices(batches, text, SLICE_BYTES, ROW_BYTES):
             known = batch.column("_has_letter").to_numpy(zero_copy_only=False).astype(bool)
+            short = is_short(batch.column(text)).to_numpy(zero_copy_only=False).astype(int)
             best, score = np.full(len(known), len(languages)), np.zeros(len(known))
             if len(languages):
                 cosine = unit(counts(batch.column(text)) * weights) @ centroids.T
                 best = np.where(known, cosine.argmax(axis=1), len(languages))
                 score = np.where(known, np.clip(cosine.max(axis=1), 0, 1), 0.0)
-            rejected = ~known | (score < np.append(floors, 0.0)[best])
+            rejected = ~known | (score < np.vstack([floors, (0.0, 0.0)])[best, short])
             added = [pa.array(names[best], pa.string()), pa.array(score.astype(float)), pa.array(rejected)]
             yield pa.RecordBatch.from_arrays([*batch.drop_columns(["_has_letter"]).columns, *added], names=schema.names)
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import math
 import os
+import random
 from collections import Counter
 
+import pytest
+
 from lineforge.llm import fingerprints, language, licenses, lm_scores
 from tests.llm.samples import EMPTY, SCHEMA, texts, words
 
@@ -33,6 +37,23 @@ def test_held_out_languages(spark):
     assert sum(r.lang == r.lang_pred for r in judged) >= 0.97 * len(judged)
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_unlearned_languages_are_rejected(spark, size):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], size, "documents.parquet"))
+    model = language.fit(docs.where(~language.held_out()))
+    # Made up for this test; the last one is random bytes in base64.
+    unlearned = [
+        "Tämä on tavallinen suomenkielinen lause, jossa kerrotaan säästä ja ihmisten arjesta kaupungissa.",
+        "Bugün hava çok güzel olduğu için arkadaşlarımla birlikte parkta uzun bir yürüyüş yaptık.",
+        base64.b64encode(random.Random(5).randbytes(300)).decode(),
+    ]
+    assert [r.rejected for r in language.identify(spark.createDataFrame(list(enumerate(unlearned)), SCHEMA), model).collect()] == [True] * 3
+    judged = language.identify(docs.where(language.held_out()).where("lang is not null"), model).selectExpr("rejected", "octet_length(text) < 64 short").collect()
+    for short in (True, False):
+        own = [r.rejected for r in judged if r.short == short]
+        assert sum(own) <= 0.01 * len(own)
+
+
 def test_languages_of_odd_texts(spark):
     df = spark.createDataFrame([(1, None), (2, ""), (3, "12 ... 34"), (4, "wort")], SCHEMA)
     untrained = language.fit(df.selectExpr("text", "cast(null as string) lang"))

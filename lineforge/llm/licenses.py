@@ -29,8 +29,11 @@ SENTENCES = {
     "apache-2-grant": "licensed under the apache license version 2 0 the license",
     "apache-2-use": "you may not use this file except in compliance with the license",
     "gpl-3-named": "this work is licensed under the gnu general public license version 3",
-    "gpl-3-grant": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl-2-grant": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "gpl-grant": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+    "gpl-3-grant": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl-3-version": "either version 3 of the license or at your option any later version",
+    "gpl-2-grant": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "gpl-2-version": "either version 2 of the license or at your option any later version",
     "mpl-2-grant": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "cc-by-nc-4-named": "licensed under cc by nc 4 0",
     "cc-by-4-named": "this work is licensed under a creative commons attribution 4 0 international license",
@@ -45,8 +48,8 @@ RULES = {
     "BSD-3-Clause": (("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"),),
     "BSD-2-Clause": (("bsd-grant", "bsd-source", "bsd-binary"),),
     "Apache-2.0": (("apache-2-named",), ("apache-2-grant", "apache-2-use")),
-    "GPL-3.0": (("gpl-3-named",), ("gpl-3-grant",)),
-    "GPL-2.0": (("gpl-2-grant",),),
+    "GPL-3.0": (("gpl-3-named",), ("gpl-3-grant",), ("gpl-grant", "gpl-3-version")),
+    "GPL-2.0": (("gpl-2-grant",), ("gpl-grant", "gpl-2-version")),
     "MPL-2.0": (("mpl-2-grant",),),
     "CC-BY-NC-4.0": (("cc-by-nc-4-named",),),
     "CC-BY-4.0": (("cc-by-4-named",),),
@@ -56,10 +59,11 @@ RULES = {
 #: A licence on the left is part of the one on the right and isn't reported with it.
 PART_OF = {"BSD-2-Clause": "BSD-3-Clause"}
 
-#: Sentences end at . ; : ! ? or a list mark before white space, and at an empty line.
-SENTENCE_END = r"(?<=[.;:!?])[\"')]*\s+|\n\s*\n"
+#: Sentences end at . ; : ! ? before white space, but not after "v." for version, and at an empty line.
+MARK_END = r"(?<=[.;:!?])(?<!\b[vV]\.)[\"')]*\s+"
+SENTENCE_END = MARK_END + r"|\n\s*\n"
 #: A notice often is a line of its own next to lines without an end mark.
-LINE_END = r"(?<=[.;:!?])[\"')]*\s+|\n"
+LINE_END = MARK_END + r"|\n"
 LIST_MARK = r"^ ?(\d{1,2}|[a-z]) (?=redistributions|neither)"
 
 

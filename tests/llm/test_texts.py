@@ -67,6 +67,49 @@ def test_licence_texts_and_notices(spark):
     assert found == {1: ["MIT"], 2: ["MIT"], 3: ["Apache-2.0"], 4: [], 5: [], 6: []}
 
 
+#: The official wordings of licence grants and notices.
+OFFICIAL = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.""",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.""",
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.""",
+    "GPL-3.0": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "GPL-2.0": """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "all-rights-reserved": "All rights reserved.",
+}
+OFFICIAL["BSD-3-Clause"] = OFFICIAL["BSD-2-Clause"] + """
+
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."""
+
+
+def licenses_of(spark, found: list[str]) -> list[list[str]]:
+    return [r.licenses for r in licenses.scan(spark.createDataFrame(list(enumerate(found)), SCHEMA)).orderBy("doc_id").collect()]
+
+
+def test_every_official_wording(spark):
+    assert set(OFFICIAL) == set(licenses.RULES)
+    assert dict(zip(OFFICIAL, licenses_of(spark, list(OFFICIAL.values())))) == {name: [name] for name in OFFICIAL}
+
+
 def test_scores_leave_the_own_document_out(spark):
     rows = texts()
     found = {r.doc_id: r for r in lm_scores.score_documents(spark.createDataFrame(rows, SCHEMA), block_bytes=20_000).collect()}

@@ -59,9 +59,10 @@ RULES = {
 #: A licence on the left is part of the one on the right and isn't reported with it.
 PART_OF = {"BSD-2-Clause": "BSD-3-Clause"}
 
-#: Sentences end at . ; : ! ? before white space, but not after "v." for version, and at an empty line.
+#: Sentences end at . ; : ! ? before white space, but not after "v." for version, and at a
+#: line that is empty or has only comment marks. A notice's first words also begin a sentence on a new line.
 MARK_END = r"(?<=[.;:!?])(?<!\b[vV]\.)[\"')]*\s+"
-SENTENCE_END = MARK_END + r"|\n\s*\n"
+SENTENCE_END = MARK_END + r"|\n[\s/#*-]*\n|\n(?=[\s/#*-]*(?:Permission|Redistribution|Licensed|This) )"
 #: A notice often is a line of its own next to lines without an end mark.
 LINE_END = MARK_END + r"|\n"
 LIST_MARK = r"^ ?(\d{1,2}|[a-z]) (?=redistributions|neither)"

@@ -7,6 +7,7 @@ import hashlib
 import math
 import os
 import random
+import textwrap
 from collections import Counter
 
 import pytest
@@ -110,6 +111,16 @@ def test_every_official_wording(spark):
     assert dict(zip(OFFICIAL, licenses_of(spark, list(OFFICIAL.values())))) == {name: [name] for name in OFFICIAL}
 
 
+def test_wrapped_notices_in_comments(spark):
+    found = []
+    for name in ("MIT", "BSD-3-Clause"):
+        for mark in ("//", "#", " *", "--"):
+            for gap in ("\n\n", "\n"):
+                lines = f"Copyright (c) 2015 Foo Authors{gap}{OFFICIAL[name]}".split("\n")
+                found.append("\n".join(f"{mark} {part}".rstrip() for line in lines for part in textwrap.wrap(line, 70) or [""]))
+    assert licenses_of(spark, found) == [["MIT"]] * 8 + [["BSD-3-Clause"]] * 8
+
+
 def test_scores_leave_the_own_document_out(spark):
     rows = texts()
     found = {r.doc_id: r for r in lm_scores.score_documents(spark.createDataFrame(rows, SCHEMA), block_bytes=20_000).collect()}

@@ -18,42 +18,54 @@ from lineforge.sources.tables import read_table
 SENTENCES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
     "mit-notice-kept": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
-    "mit-named": "released under the mit license",
-    "mit-licensed": "licensed under the mit license",
     "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
     "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
-    "apache-2-named": "licensed under the apache license version 2 0",
     "apache-2-grant": "licensed under the apache license version 2 0 the license",
     "apache-2-use": "you may not use this file except in compliance with the license",
-    "gpl-3-named": "this work is licensed under the gnu general public license version 3",
     "gpl-grant": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
     "gpl-3-grant": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "gpl-3-version": "either version 3 of the license or at your option any later version",
     "gpl-2-grant": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
     "gpl-2-version": "either version 2 of the license or at your option any later version",
     "mpl-2-grant": "this source code form is subject to the terms of the mozilla public license v 2 0",
-    "cc-by-nc-4-named": "licensed under cc by nc 4 0",
-    "cc-by-4-named": "this work is licensed under a creative commons attribution 4 0 international license",
-    "cc-by-sa-4-named": "this work is licensed under a creative commons attribution sharealike 4 0 international license",
     "all-rights": "all rights reserved",
 }
 
-#: Licences by the sentence runs that state them. Other sentences may stand between those of a run.
+#: How short notices name a licence, as patterns over normalised words; "license" may follow.
+NAMES = {
+    "MIT": r"(?:expat |x11 )?mit",
+    "ISC": r"isc",
+    "BSD-3-Clause": r"(?:bsd 3 clause(?: new or revised)?|(?:3 clause|new|revised|modified) bsd)",
+    "BSD-2-Clause": r"(?:bsd 2 clause(?: simplified)?|(?:2 clause|simplified) bsd)",
+    "Apache-2.0": r"apache(?: software)?(?: license)? (?:version |v ?)?2(?: 0)?",
+    "GPL-3.0": r"(?:gnu )?(?:general public license|gpl)(?: gpl)? ?(?:version |v ?)?3(?: 0)?",
+    "GPL-2.0": r"(?:gnu )?(?:general public license|gpl)(?: gpl)? ?(?:version |v ?)?2(?: 0)?",
+    "MPL-2.0": r"(?:mozilla public license|mpl)(?: mpl)? ?(?:version |v ?)?2(?: 0)?",
+    "CC-BY-NC-4.0": r"(?:creative commons attribution non ?commercial|cc by nc) (?:version |v ?)?4(?: 0)?(?: international)?(?: public)?",
+    "CC-BY-4.0": r"(?:creative commons attribution|cc by) (?:version |v ?)?4(?: 0)?(?: international)?(?: public)?",
+    "CC-BY-SA-4.0": r"(?:creative commons attribution share ?alike|cc by sa) (?:version |v ?)?4(?: 0)?(?: international)?(?: public)?",
+}
+#: What stands before and after the name: "This project is licensed under the ... - see the LICENSE file for details".
+BEFORE_NAME = r"^(?:(?:this|the|all|our) (?:[\p{L}\p{N}]+ ){1,4}?(?:is|are) |it is )?(?:released|licensed|distributed|published|provided|(?:made )?available) under (?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?"
+AFTER_NAME = r"(?: licen[cs]e)?(?: or (?:at your option )?(?:any )?later(?: version)?)?(?: (?:see|https?) .*)?$"
+SPDX = r"SPDX-License-Identifier:[ \t]*([^\r\n]*)"
+
+#: Licences by the sentence runs that state them, besides short notices and SPDX lines. Other sentences may stand between those of a run.
 RULES = {
-    "MIT": (("mit-grant", "mit-notice-kept"), ("mit-named",), ("mit-licensed",)),
+    "MIT": (("mit-grant", "mit-notice-kept"),),
     "ISC": (("isc-grant",),),
     "BSD-3-Clause": (("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"),),
     "BSD-2-Clause": (("bsd-grant", "bsd-source", "bsd-binary"),),
-    "Apache-2.0": (("apache-2-named",), ("apache-2-grant", "apache-2-use")),
-    "GPL-3.0": (("gpl-3-named",), ("gpl-3-grant",), ("gpl-grant", "gpl-3-version")),
+    "Apache-2.0": (("apache-2-grant", "apache-2-use"),),
+    "GPL-3.0": (("gpl-3-grant",), ("gpl-grant", "gpl-3-version")),
     "GPL-2.0": (("gpl-2-grant",), ("gpl-grant", "gpl-2-version")),
     "MPL-2.0": (("mpl-2-grant",),),
-    "CC-BY-NC-4.0": (("cc-by-nc-4-named",),),
-    "CC-BY-4.0": (("cc-by-4-named",),),
-    "CC-BY-SA-4.0": (("cc-by-sa-4-named",),),
+    "CC-BY-NC-4.0": (),
+    "CC-BY-4.0": (),
+    "CC-BY-SA-4.0": (),
     "all-rights-reserved": (("all-rights",),),
 }
 #: A licence on the left is part of the one on the right and isn't reported with it.
@@ -71,16 +83,24 @@ LIST_MARK = r"^ ?(\d{1,2}|[a-z]) (?=redistributions|neither)"
 def known_sentences(text: Column, boundary: str) -> Column:
     """Identifiers of the known sentences of ``text`` in order, as an array."""
     known = F.create_map(*[F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)])
-    shortest, longest = min(map(len, SENTENCES.values())), 2 * max(map(len, SENTENCES.values()))
+    shortest, longest = len("licensed under mit"), 2 * max(map(len, SENTENCES.values()))
 
     def identify(sentence: Column) -> Column:
         words = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
-        return F.try_element_at(known, F.regexp_replace(words, LIST_MARK, ""))
+        named = [F.when(words.rlike(BEFORE_NAME + pattern + AFTER_NAME), F.lit(f"{name.lower()}-named")) for name, pattern in NAMES.items()]
+        return F.coalesce(F.try_element_at(known, F.regexp_replace(words, LIST_MARK, "")), F.when(words.contains(" under "), F.coalesce(*named)))
 
-    sized = F.filter(F.split(text, boundary), lambda s: F.length(s).between(shortest, longest) & s.rlike("(?i)licen|copyright|permi|redistribut|reserved|endorse"))
+    sized = F.filter(F.split(text, boundary), lambda s: F.length(s).between(shortest, longest) & s.rlike(r"(?i)licen|copyright|permi|redistribut|reserved|endorse|(?:released|distributed|published|provided|available)\W+under"))
     return F.filter(F.transform(sized, identify), lambda name: name.isNotNull())
 
 
+def spdx_lines(text: Column) -> Column:
+    """Identifiers of the licences that the SPDX lines of ``text`` name, as an array."""
+    parts = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(SPDX), F.lit(1)), lambda line: F.split(F.lower(line), "[^a-z0-9.+-]+")))
+    names = F.transform(parts, lambda part: F.concat(F.regexp_replace(part, r"(?:-only|-or-later|\+)?\.?$", ""), F.lit("-spdx")))
+    return F.filter(names, lambda name: name.isin([f"{known.lower()}-spdx" for known in NAMES]))
+
+
 def scan(df: DataFrame, text: str = "text") -> DataFrame:
     """Add ``licenses``, the sorted licences that a text states, and ``license_sentences``, what was recognised.
 
@@ -88,13 +108,14 @@ def scan(df: DataFrame, text: str = "text") -> DataFrame:
     are replaced. Repeated statements count once.
     """
     keep = df.drop("licenses", "license_sentences", "_by_line")
-    found = keep.withColumns({"license_sentences": F.coalesce(known_sentences(F.col(text), SENTENCE_END), F.array().cast("array<string>")), "_by_line": F.coalesce(known_sentences(F.col(text), LINE_END), F.array().cast("array<string>"))})
+    found = keep.withColumns({"license_sentences": F.coalesce(known_sentences(F.col(text), SENTENCE_END), F.array().cast("array<string>")), "_by_line": F.coalesce(F.concat(known_sentences(F.col(text), LINE_END), spdx_lines(F.col(text))), F.array().cast("array<string>"))})
 
     def states(run: tuple[str, ...]) -> Column:
         wanted = f" {' '.join(run)} "
         return reduce(Column.__or__, [F.concat(F.lit(" "), F.array_join(c, " "), F.lit(" ")).contains(wanted) for c in ("license_sentences", "_by_line")])
 
-    stated = {name: reduce(Column.__or__, map(states, runs)) for name, runs in RULES.items()}
+    short = {name: ((f"{name.lower()}-named",), (f"{name.lower()}-spdx",)) for name in NAMES}
+    stated = {name: reduce(Column.__or__, map(states, runs + short.get(name, ()))) for name, runs in RULES.items()}
     named = [F.when(stated[name] & ~stated[PART_OF[name]] if name in PART_OF else stated[name], F.lit(name)) for name in sorted(RULES)]
     sentences = F.array_distinct(F.concat("license_sentences", "_by_line"))
     licenses = F.when(F.size(sentences) > 0, F.array_compact(F.array(*named))).otherwise(F.array().cast("array<string>"))

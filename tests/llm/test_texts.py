@@ -92,7 +92,7 @@ the Free Software Foundation; either version 2 of the License, or
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
 License, v. 2.0. If a copy of the MPL was not distributed with this
 file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     "all-rights-reserved": "All rights reserved.",
@@ -121,6 +121,21 @@ def test_wrapped_notices_in_comments(spark):
     assert licenses_of(spark, found) == [["MIT"]] * 8 + [["BSD-3-Clause"]] * 8
 
 
+def test_short_notices_and_spdx_lines(spark):
+    names = {
+        "MIT": "MIT License", "ISC": "ISC license", "BSD-3-Clause": "BSD 3-Clause License", "BSD-2-Clause": "2-clause BSD license",
+        "Apache-2.0": "Apache License 2.0", "GPL-3.0": "GNU General Public License v3.0", "GPL-2.0": "GPLv2", "MPL-2.0": "Mozilla Public License, v. 2.0",
+        "CC-BY-NC-4.0": "CC BY-NC 4.0", "CC-BY-4.0": "CC BY 4.0 license", "CC-BY-SA-4.0": "CC BY-SA 4.0",
+    }
+    assert set(names) == set(licenses.RULES) - {"all-rights-reserved"}
+    forms = ["This project is licensed under the {} - see the LICENSE file for details.", "Prose\nReleased under the {}", "This work is licensed under the terms of the {}."]
+    for form in forms:
+        assert licenses_of(spark, [form.format(name) for name in names.values()]) == [[key] for key in names]
+    assert licenses_of(spark, [f"// SPDX-License-Identifier: {key}\n// Code" for key in names]) == [[key] for key in names]
+    others = ["/* SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note */", "# SPDX-License-Identifier: (MIT OR Apache-2.0)", "This project is not licensed under the MIT License."]
+    assert licenses_of(spark, others) == [["GPL-2.0"], ["Apache-2.0", "MIT"], []]
+
+
 def test_scores_leave_the_own_document_out(spark):
     rows = texts()
     found = {r.doc_id: r for r in lm_scores.score_documents(spark.createDataFrame(rows, SCHEMA), block_bytes=20_000).collect()}

@@ -173,7 +173,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_PER_LABEL) -> M
     def learn(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["bag", "label"])
         if group["label"].nunique() < 2:
-            return pd.DataFrame({"name": [], "value": []})
+            return pd.DataFrame({"name": [], "value": []}, dtype=object)
         bags = [np.frombuffer(bag, np.float32).reshape(-1, FEATURES) for bag in group["bag"]]
         model = train(bags, group["label"].to_numpy(float), group["share"].to_numpy(float))
         release_memory()

@@ -112,31 +112,6 @@ def layers_from_inbox_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layer_stream.layer_rows(spark, outputs)
 
 
-def ingest_inbox_to_raw_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish every non-empty line of every selected drop as one unkeyed raw record, bytes unchanged.
-
-    The drop and line number travel as record headers; the topic is read back.
-    """
-    run_dir = new_run_dir(spark, "inbox-topic")
-    records = inbox.raw_topic_records(drop_stream(spark, tables_dir))
-    headers = [
-        topic.header("path", F.col("path")),
-        topic.header("modified_at", F.unix_micros("modified_at")),
-        topic.header("line_no", F.col("line_no")),
-    ]
-    messages = records.select(*topic.message(F.col("value"), headers=headers))
-    topic_dir = f"{run_dir}/raw_topic"
-    stages.run_to_end(stages.write_messages(messages, f"{run_dir}/checkpoints/publish", path=topic_dir, available_now=True))
-    back = topic.read_messages(spark, topic_dir)
-    return back.select(
-        topic.header_value("headers", "path").alias("path"),
-        F.timestamp_micros(topic.header_value("headers", "modified_at").cast("bigint")).alias("modified_at"),
-        topic.header_value("headers", "line_no").cast("int").alias("line_no"),
-        "key",
-        "value",
-    )
-
-
 def publish_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Republish every raw record unchanged as an unkeyed message; the target topic read back."""
     run_dir = new_run_dir(spark, "publish-raw")
@@ -324,7 +299,6 @@ def reprocess_bronze_window(
 __all__ = [
     "chained_topic_stages",
     "export_refined_json_files",
-    "ingest_inbox_to_raw_topic",
     "ingest_quality_by_minute",
     "layer_row_reconciliation",
     "layers_from_inbox_files",

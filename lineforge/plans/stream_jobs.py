@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from lineforge.functions.records import decode_utf8
 from lineforge.functions.stamps import processing_stamp
@@ -23,11 +23,11 @@ from lineforge.plans.bronze_jobs import bronze_window, read_silver, replace_wind
 from lineforge.plans.common import lines, table
 from lineforge.sinks import tables, topic
 from lineforge.sources.inbox import MAX_BYTES_PER_TRIGGER, read_drop_stream
-from lineforge.sources.tables import spread, table_glob
-from lineforge.sources.topic import RAW_TOPIC, kafka_source_options, raw_lines, read_kafka_stream, read_topic_stream
+from lineforge.sources.tables import spread, table_glob, table_path
+from lineforge.sources.topic import LAYER_CONSUMER_GROUP, RAW_TOPIC, kafka_source_options, raw_lines, read_kafka_stream, read_topic_stream
 from lineforge.sources.workspace import new_run_dir
 from lineforge.streaming import layers as layer_stream
-from lineforge.streaming import resume, stages
+from lineforge.streaming import backlog, resends, resume, stages
 
 RECORD_KEY_SCHEMA = StructType([StructField("partition", IntegerType()), StructField("offset", LongType())])
 DROP_LINE_KEY_SCHEMA = StructType(
@@ -35,7 +35,7 @@ DROP_LINE_KEY_SCHEMA = StructType(
 )
 
 
-def _database(run_dir: str) -> str:
+def database_of(run_dir: str) -> str:
     return "lineforge_" + run_dir.rstrip("/").split("-")[-1]
 
 
@@ -50,16 +50,19 @@ def raw_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topic_stream(spark, table_glob(tables_dir, "raw_records"), max_bytes_per_trigger=MAX_BYTES_PER_TRIGGER)
 
 
-def run_layers(spark: SparkSession, records_stream: DataFrame, run_dir: str, on_sink_written=None):
+def start_layers(spark: SparkSession, records_stream: DataFrame, run_dir: str, whole_batches: bool = False, **how):
+    """Create the layer tables and start the fan-out over a stream of topic records; the query and its outputs.
+
+    It runs one batch per interval until it is stopped. ``how`` is passed on to ``start_layer_stream``.
+    """
+    outputs = layer_stream.create_outputs(spark, f"{run_dir}/tables", database_of(run_dir), keep=RECORD_KEY_SCHEMA, whole_batches=whole_batches)
+    records = raw_lines(records_stream, keep=("partition", "offset"))
+    return layer_stream.start_layer_stream(records, outputs, f"{run_dir}/checkpoints/layers", **how), outputs
+
+
+def run_layers(spark: SparkSession, records_stream: DataFrame, run_dir: str, on_sink_written=None, whole_batches: bool = False):
     """Create the layer tables and run the fan-out over a stream of topic records until drained."""
-    outputs = layer_stream.create_outputs(spark, f"{run_dir}/tables", _database(run_dir), keep=RECORD_KEY_SCHEMA)
-    query = layer_stream.start_layer_stream(
-        raw_lines(records_stream, keep=("partition", "offset")),
-        outputs,
-        f"{run_dir}/checkpoints/layers",
-        available_now=True,
-        on_sink_written=on_sink_written,
-    )
+    query, outputs = start_layers(spark, records_stream, run_dir, whole_batches, available_now=True, on_sink_written=on_sink_written)
     stages.run_to_end(query)
     return outputs
 
@@ -77,8 +80,7 @@ def start_layers_from_kafka(spark: SparkSession, bootstrap_servers: str, run_dir
     Tables and checkpoint lie under ``run_dir``; a later start with the same folder goes on where this one ended.
     """
     records = read_kafka_stream(spark, kafka_source_options(bootstrap_servers, max_offsets_per_trigger=max_offsets_per_trigger))
-    outputs = layer_stream.create_outputs(spark, f"{run_dir}/tables", _database(run_dir), keep=RECORD_KEY_SCHEMA)
-    return layer_stream.start_layer_stream(raw_lines(records, keep=("partition", "offset")), outputs, f"{run_dir}/checkpoints/layers")
+    return start_layers(spark, records, run_dir)[0]
 
 
 def layer_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +108,7 @@ def layers_from_inbox_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     line_rows = records.select(
         "path", "modified_at", "line_no", decode_utf8("value").alias("line"), processing_stamp().alias("ingest_time")
     )
-    outputs = layer_stream.create_outputs(spark, f"{run_dir}/tables", _database(run_dir), keep=DROP_LINE_KEY_SCHEMA)
+    outputs = layer_stream.create_outputs(spark, f"{run_dir}/tables", database_of(run_dir), keep=DROP_LINE_KEY_SCHEMA)
     query = layer_stream.start_layer_stream(line_rows, outputs, f"{run_dir}/checkpoints/layers", available_now=True)
     stages.run_to_end(query)
     return layer_stream.layer_rows(spark, outputs)
@@ -217,8 +219,8 @@ QUALITY_SCHEMA = StructType(
 def ingest_quality_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line quality per minute of record time, kept up to date by a stateful stream."""
     run_dir = new_run_dir(spark, "quality")
-    db = _database(run_dir)
-    tables.create_database(spark, db, f"{run_dir}/tables")
+    db = database_of(run_dir)
+    tables.createdatabase_of(spark, db, f"{run_dir}/tables")
     name = tables.create_table(spark, db, "quality_by_minute", QUALITY_SCHEMA, f"{run_dir}/tables/quality_by_minute", replayable=True)
     checkpoint = f"{run_dir}/checkpoints/quality"
     stream_id = layer_stream.stream_id_for(checkpoint)
@@ -227,50 +229,42 @@ def ingest_quality_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stages.latest_minutes(spark, name, stream_id)
 
 
-READ_ROWS_SCHEMA = StructType(
-    [
-        StructField("partition", IntegerType()),
-        StructField("offset", LongType()),
-        StructField("line", StringType()),
-        StructField("valid", BooleanType()),
-        StructField("normalized_line", StringType()),
-        StructField("character_count", IntegerType()),
-    ]
-)
-COMMITS_SCHEMA = StructType(
-    [
-        StructField("group_id", StringType()),
-        StructField("topic", StringType()),
-        StructField("partition", IntegerType()),
-        StructField("committed_offset", LongType()),
-        StructField("committed_at", TimestampType()),
-        StructField("metadata", StringType()),
-    ]
-)
+def layers_drop_resends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows of the layer job when a line that the producer sent again is kept only once."""
+    return drop_resends(spark, table_glob(tables_dir, "raw_records"), new_run_dir(spark, "resends"), max_bytes_per_trigger=MAX_BYTES_PER_TRIGGER)
+
+
+def drop_resends(spark: SparkSession, topic_path: str, run_dir: str, **intake) -> DataFrame:
+    """Keep all records of a stored topic in bronze and each line once in silver and gold; the silver rows.
+
+    A later run with the same folder goes on where this one ended. ``intake`` bounds each micro-batch,
+    as in ``read_topic_stream``.
+    """
+    database = database_of(run_dir)
+    bronze = layer_stream.create_outputs(spark, f"{run_dir}/tables", database, keep=RECORD_KEY_SCHEMA)
+    silver, gold = resends.create_tables(spark, f"{run_dir}/tables", database)
+    lines_stream = raw_lines(read_topic_stream(spark, topic_path, **intake), keep=bronze.keep)
+    stages.run_to_end(layer_stream.start_layer_stream(lines_stream, bronze, f"{run_dir}/checkpoints/bronze", available_now=True, sinks=["bronze"]))
+    records = read_topic_stream(spark, topic_path, **intake)
+    stages.run_to_end(resends.start_layers_without_resends(records, topic_path, silver, gold, f"{run_dir}/checkpoints/resends", available_now=True))
+    return resends.kept_rows(spark, silver).select("partition", "offset", "original_line", "normalized_line", "character_count")
+
+
+def layers_bounded_topic_backlog(spark: SparkSession, tables_dir: str, max_records: int | None = None) -> DataFrame:
+    """Work off the whole raw topic in batches of at most ``max_records``; every record with its batch."""
+    run_dir = new_run_dir(spark, "backlog")
+    outputs = layer_stream.create_outputs(spark, f"{run_dir}/tables", database_of(run_dir), keep=RECORD_KEY_SCHEMA)
+    backlog.work_off(spark, table_path(tables_dir, "raw_records"), outputs, f"{run_dir}/state", LAYER_CONSUMER_GROUP, max_records=max_records)
+    return backlog.rows_read(spark, outputs)
 
 
 def resume_from_committed_offsets(spark: SparkSession, tables_dir: str, group_id: str = resume.DEFAULT_GROUP) -> DataFrame:
     """Process only records at or after the group's commit in force per partition, committing as it goes."""
     run_dir = new_run_dir(spark, "resume")
-    db = _database(run_dir)
-    tables.create_database(spark, db, f"{run_dir}/tables")
-    rows_table = tables.create_table(spark, db, "rows_read", READ_ROWS_SCHEMA, f"{run_dir}/tables/rows_read", replayable=True)
-    commits_table = tables.create_table(spark, db, "commits", COMMITS_SCHEMA, f"{run_dir}/tables/commits", replayable=True)
-    starts = resume.start_offsets(table(spark, tables_dir, "consumer_offsets"), group_id, topic=RAW_TOPIC)
-    checkpoint = f"{run_dir}/checkpoints/resume"
-    query = resume.resume_stream(
-        raw_topic_stream(spark, tables_dir),
-        starts,
-        group_id,
-        RAW_TOPIC,
-        rows_table,
-        commits_table,
-        checkpoint,
-        layer_stream.stream_id_for(checkpoint),
-        available_now=True,
-    )
-    stages.run_to_end(query)
-    return tables.read_layer(spark, rows_table)
+    outputs = layer_stream.create_outputs(spark, f"{run_dir}/tables", database_of(run_dir), keep=RECORD_KEY_SCHEMA)
+    starts = resume.known_starts(table(spark, tables_dir, "consumer_offsets"), group_id, RAW_TOPIC)
+    backlog.work_off(spark, table_path(tables_dir, "raw_records"), outputs, f"{run_dir}/state", group_id, starts)
+    return backlog.rows_read(spark, outputs).drop("batch")
 
 
 # Default window of bronze storage time to reprocess: one week of June 2026.
@@ -301,6 +295,8 @@ __all__ = [
     "export_refined_json_files",
     "ingest_quality_by_minute",
     "layer_row_reconciliation",
+    "layers_bounded_topic_backlog",
+    "layers_drop_resends",
     "layers_from_inbox_files",
     "layers_from_raw_topic",
     "publish_raw_lines",

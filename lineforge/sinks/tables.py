@@ -109,8 +109,14 @@ def overwrite_batch(df: DataFrame, table: str, stream_id: str, batch_id: int) ->
         spark.catalog.dropTempView(view)
 
 
+def current(spark: SparkSession, table: str) -> DataFrame:
+    """The table as it is now: files that a stream has replaced since an earlier read are forgotten."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def read_layer(spark: SparkSession, table: str, drop: Sequence[str] = REPLAY_COLUMNS) -> DataFrame:
-    df = spark.table(table)
+    df = current(spark, table)
     return df.drop(*[c for c in drop if c in df.columns])
 
 

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lineforge.functions.records import header_bytes
 from lineforge.schemas import MESSAGE
@@ -60,14 +61,18 @@ def publish_batch(df: DataFrame, path: str, stream_id: str, batch_id: int) -> No
     )
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """The messages of a Parquet topic folder, in batch; none if nothing was ever published there."""
+def read_messages(spark: SparkSession, path: str, with_batch: bool = False) -> DataFrame:
+    """The messages of a Parquet topic folder, in batch; none if nothing was ever published there.
+
+    ``with_batch`` adds the columns that name the batch a message was published in.
+    """
+    schema = StructType([*MESSAGE, StructField("stream_id", StringType()), StructField("batch_id", LongType())]) if with_batch else MESSAGE
     try:
-        return spark.read.schema(MESSAGE).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], MESSAGE)
+        return spark.createDataFrame([], schema)
 
 
 def header_value(headers: Column | str, name: str) -> Column:

@@ -39,6 +39,11 @@ def kafka_source_options(
     return options
 
 
+def read_topic(spark: SparkSession, path: str) -> DataFrame:
+    """Batch read of a Parquet topic: one file, or a folder of part files at any depth."""
+    return spark.read.schema(TOPIC_RECORD).option("recursiveFileLookup", "true").parquet(path)
+
+
 def read_topic_stream(
     spark: SparkSession,
     path: str,

@@ -3,9 +3,15 @@
 Each micro-batch is read once and persisted; bronze, silver, gold and the
 refined topic are written from that one copy, and the normalizer runs once per
 valid line, on valid lines only. A batch that arrives in fewer splits than the
-cluster has cores is spread first, so the Python step runs on every core. Every write replaces the rows of its own micro-batch (see
-``sinks.tables``), so a batch that is replayed after a failure, even one that
-stopped between two sink writes, ends with each row exactly once per sink.
+cluster has cores is spread first, so the Python step runs on every core. Every
+write replaces the rows of its own micro-batch (see ``sinks.tables``), so a batch
+that is replayed after a failure, even one that stopped between two sink writes,
+ends with each row exactly once per sink.
+
+Outputs created with ``whole_batches`` also have a table of finished batches. A
+batch is entered there after its last sink, and ``layer_rows`` leaves out the rows
+of batches that aren't. So readers see each batch in all sinks or in none, even
+while the job is stopped between two of them.
 
 The processing stamp is taken from the micro-batch clock, which the stream
 records in its checkpoint, so a replayed batch gets the same stamp again.
@@ -21,10 +27,11 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from lineforge.functions.stamps import processing_stamp, refined_json
 from lineforge.functions.text import character_count, is_valid_line, normalize
+from lineforge.schemas import SILVER_LINES
 from lineforge.sinks import tables, topic
 from lineforge.sources.tables import spread
 
@@ -35,6 +42,9 @@ CHECKPOINT_INTERVAL = "15 seconds"
 
 STAMP = "_stamp"
 
+FINISHED_TABLE = "finished_batches"
+FINISHED = StructType([StructField("finished_at", TimestampType())])
+
 SinkHook = Callable[[str, int], None]
 
 
@@ -48,6 +58,7 @@ class LayerOutputs:
     refined_path: str | None = None
     refined_kafka: dict[str, str] | None = None
     keep: tuple[str, ...] = field(default_factory=tuple)
+    finished_table: str | None = None
 
 
 def stream_id_for(checkpoint: str) -> str:
@@ -62,9 +73,13 @@ def create_outputs(
     keep: StructType | None = None,
     provider: str = "parquet",
     refined_kafka: dict[str, str] | None = None,
+    whole_batches: bool = False,
 ) -> LayerOutputs:
     """Create the database and three layer tables if absent, under ``location``."""
     names = tables.create_layer_tables(spark, database, location, keep, provider, replayable=True)
+    finished = None
+    if whole_batches:
+        finished = tables.create_table(spark, database, FINISHED_TABLE, FINISHED, f"{location}/{FINISHED_TABLE}", provider, replayable=True)
     return LayerOutputs(
         bronze_table=names[tables.BRONZE_TABLE],
         silver_table=names[tables.SILVER_TABLE],
@@ -72,6 +87,7 @@ def create_outputs(
         refined_path=None if refined_kafka else f"{location}/refined_topic",
         refined_kafka=refined_kafka,
         keep=tuple(keep.fieldNames()) if keep else (),
+        finished_table=finished,
     )
 
 
@@ -116,8 +132,8 @@ def _from_header(headers: str, name: str, type_) -> Column:
     return text.cast(type_).alias(name)
 
 
-def layer_writer(outputs: LayerOutputs, stream_id: str, on_sink_written: SinkHook | None = None):
-    """The ``foreachBatch`` function that writes one micro-batch to all four sinks."""
+def layer_writer(outputs: LayerOutputs, stream_id: str, on_sink_written: SinkHook | None = None, sinks: Sequence[str] = SINKS):
+    """The ``foreachBatch`` function that writes one micro-batch to all four sinks, or to some of them."""
     keep = outputs.keep
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -133,9 +149,13 @@ def layer_writer(outputs: LayerOutputs, stream_id: str, on_sink_written: SinkHoo
                 ("refined", lambda: _publish_refined(silver, outputs, stream_id, batch_id)),
             ]
             for sink, step in steps:
-                step()
-                if on_sink_written is not None:
-                    on_sink_written(sink, batch_id)
+                if sink in sinks:
+                    step()
+                    if on_sink_written is not None:
+                        on_sink_written(sink, batch_id)
+            if outputs.finished_table is not None:
+                marker = batch.sparkSession.range(1).select(processing_stamp().alias("finished_at"))
+                tables.overwrite_batch(marker, outputs.finished_table, stream_id, batch_id)
         finally:
             silver.unpersist()
             rows.unpersist()
@@ -164,11 +184,12 @@ def start_layer_stream(
     interval: str = CHECKPOINT_INTERVAL,
     on_sink_written: SinkHook | None = None,
     query_name: str | None = None,
+    sinks: Sequence[str] = SINKS,
 ) -> StreamingQuery:
     """Start the fan-out over a stream of raw lines (``keep`` columns, line, ingest_time)."""
     stamped = lines.withColumn(STAMP, processing_stamp())
     writer = (
-        stamped.writeStream.foreachBatch(layer_writer(outputs, stream_id_for(checkpoint), on_sink_written))
+        stamped.writeStream.foreachBatch(layer_writer(outputs, stream_id_for(checkpoint), on_sink_written, sinks))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(available_now, interval))
     )
@@ -181,50 +202,32 @@ def _null(name: str, type_: str) -> Column:
     return F.lit(None).cast(type_).alias(name)
 
 
-def layer_rows(spark: SparkSession, outputs: LayerOutputs) -> DataFrame:
+def layer_rows(spark: SparkSession, outputs: LayerOutputs, batch: str | None = None) -> DataFrame:
     """The content of all four sinks as one row set tagged by ``sink``.
 
     Columns: sink, the ``keep`` columns, line, ingest_time, stored_at,
-    original_line, normalized_line, character_count, processed_at, json;
-    columns a sink lacks are null.
+    original_line, normalized_line, character_count, processed_at, json, and the
+    number of the batch that wrote the row if a name for it is given in ``batch``;
+    columns a sink lacks are null. If the outputs keep track of finished batches,
+    rows of other batches are left out.
     """
-    keep = list(outputs.keep)
-    bronze = tables.read_layer(spark, outputs.bronze_table).select(
-        F.lit("bronze").alias("sink"), *keep, "line", "ingest_time", "stored_at",
-        _null("original_line", "string"), _null("normalized_line", "string"),
-        _null("character_count", "int"), _null("processed_at", "timestamp"), _null("json", "string"),
-    )
-    silver = tables.read_layer(spark, outputs.silver_table).select(
-        F.lit("silver").alias("sink"), *keep, _null("line", "string"), _null("ingest_time", "timestamp"),
-        _null("stored_at", "timestamp"), "original_line", "normalized_line", "character_count", "processed_at",
-        _null("json", "string"),
-    )
-    gold = tables.read_layer(spark, outputs.gold_table).select(
-        F.lit("gold").alias("sink"), *keep, _null("line", "string"), _null("ingest_time", "timestamp"),
-        _null("stored_at", "timestamp"), _null("original_line", "string"), "normalized_line", "character_count",
-        "processed_at", _null("json", "string"),
-    )
-    return bronze.unionByName(silver).unionByName(gold).unionByName(refined_rows(spark, outputs))
+    stored = {"bronze": outputs.bronze_table, "silver": outputs.silver_table, "gold": outputs.gold_table}
+    rows = {sink: tables.current(spark, name) for sink, name in stored.items()} | {"refined": refined_rows(spark, outputs)}
+    columns = {"line": "string", "ingest_time": "timestamp", "stored_at": "timestamp", "original_line": "string", "normalized_line": "string", "character_count": "int", "processed_at": "timestamp", "json": "string"}
+    number = [] if batch is None else [F.col("batch_id").alias(batch)]
+    found = []
+    for sink, content in rows.items():
+        if outputs.finished_table is not None:
+            content = content.join(tables.current(spark, outputs.finished_table), list(tables.REPLAY_COLUMNS), "left_semi")
+        there = [F.col(c) if c in content.columns else _null(c, type_) for c, type_ in columns.items()]
+        found.append(content.select(F.lit(sink).alias("sink"), *outputs.keep, *there, *number))
+    return found[0].unionByName(found[1]).unionByName(found[2]).unionByName(found[3])
 
 
 def refined_rows(spark: SparkSession, outputs: LayerOutputs) -> DataFrame:
-    """The refined topic read back: ``keep`` columns from the headers, silver columns parsed from JSON."""
-    from lineforge.schemas import SILVER_LINES
-
-    messages = topic.read_messages(spark, outputs.refined_path)
-    schema = spark.table(outputs.silver_table).schema
-    types = {f.name: f.dataType for f in schema.fields}
+    """The refined topic read back: ``keep`` columns from the headers, silver columns from the JSON, batch."""
+    messages = topic.read_messages(spark, outputs.refined_path, with_batch=True)
+    types = {f.name: f.dataType for f in spark.table(outputs.silver_table).schema.fields}
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, SILVER_LINES, {"timeZone": "UTC"})
-    return messages.select(
-        F.lit("refined").alias("sink"),
-        *[_from_header("headers", c, types[c]) for c in outputs.keep],
-        _null("line", "string"),
-        _null("ingest_time", "timestamp"),
-        _null("stored_at", "timestamp"),
-        parsed["original_line"].alias("original_line"),
-        parsed["normalized_line"].alias("normalized_line"),
-        parsed["character_count"].alias("character_count"),
-        parsed["processed_at"].alias("processed_at"),
-        text.alias("json"),
-    )
+    kept = [_from_header("headers", c, types[c]) for c in outputs.keep]
+    return messages.select(*kept, F.from_json(text, SILVER_LINES, {"timeZone": "UTC"}).alias("r"), text.alias("json"), *tables.REPLAY_COLUMNS).select("*", "r.*").drop("r")

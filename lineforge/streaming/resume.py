@@ -1,28 +1,18 @@
-"""Resuming the layer job of one consumer group from the offsets it committed.
+"""Where a consumer group starts to read: the offsets of its commits in force.
 
-The commit in force per partition is the group's latest commit. Reading starts
-at that offset; a partition without a usable commit is read from its earliest
-offset. The start table holds one row per topic partition, so it is small by
-construction and is joined to the stream as a broadcast. For Kafka the same
-starts become the ``startingOffsets`` option. After each micro-batch the job
-writes the rows it read and commits, per partition, the offset after the last
-record it read.
+The commit in force per partition is the group's latest commit. Reading starts at that offset; a
+partition without a usable commit is read from its earliest offset. ``streaming.backlog`` works off a
+stored topic from such starts and commits as it goes. For Kafka they become the ``startingOffsets``
+option.
 """
 
 from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame
 
-from lineforge.functions.stamps import processing_stamp
-from lineforge.functions.text import character_count, is_valid_line, normalize
 from lineforge.operators.topic_stats import commits_in_force
-from lineforge.sinks import tables
-from lineforge.sources.topic import raw_lines
-from lineforge.streaming.layers import STAMP, trigger_options
 
 DEFAULT_GROUP = "layer-writer-v1"
 
@@ -30,73 +20,12 @@ DEFAULT_GROUP = "layer-writer-v1"
 EARLIEST = -2
 
 
-def start_offsets(commits: DataFrame, group_id: str, topic: str | None = None) -> DataFrame:
-    """Per partition the group committed on: the offset to start from, null meaning earliest."""
-    force = commits_in_force(commits, group_id=group_id, topic=topic)
-    return force.select("partition", F.col("committed_offset").alias("start_offset"))
+def known_starts(commits: DataFrame, group_id: str, topic: str | None = None) -> dict[int, int]:
+    """Per partition, the offset to start from; partitions to read from their beginning are left out."""
+    force = commits_in_force(commits, group_id=group_id, topic=topic).where("committed_offset is not null")
+    return {row.partition: row.committed_offset for row in force.collect()}
 
 
-def kafka_starting_offsets(starts: DataFrame, topic: str, partitions: int) -> str:
+def kafka_starting_offsets(starts: dict[int, int], topic: str, partitions: int) -> str:
     """The ``startingOffsets`` JSON for Kafka: committed offsets, earliest elsewhere."""
-    known = {int(r["partition"]): r["start_offset"] for r in starts.collect()}
-    doc = {str(p): (int(known[p]) if known.get(p) is not None else EARLIEST) for p in range(partitions)}
-    return json.dumps({topic: doc})
-
-
-def records_from_starts(records: DataFrame, starts: DataFrame) -> DataFrame:
-    """Records at or after the start of their partition; all records where no start is known."""
-    joined = records.join(F.broadcast(starts), "partition", "left")
-    keep = F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
-    return joined.where(keep).drop("start_offset")
-
-
-def read_rows(lines: DataFrame) -> DataFrame:
-    """partition, offset, line, valid, and for valid lines the normalized form and its length."""
-    valid = F.coalesce(is_valid_line("line"), F.lit(False))
-    shaped = lines.select("partition", "offset", "line", valid.alias("valid"), F.when(valid, normalize("line")).alias("normalized_line"))
-    return shaped.withColumn("character_count", character_count("normalized_line"))
-
-
-def resume_stream(
-    records: DataFrame,
-    starts: DataFrame,
-    group_id: str,
-    topic: str,
-    rows_table: str,
-    commits_table: str,
-    checkpoint: str,
-    stream_id: str,
-    available_now: bool = False,
-) -> StreamingQuery:
-    """Process records from the group's starts; write rows read, then commit offsets per batch."""
-    lines = raw_lines(records_from_starts(records, starts), keep=("partition", "offset")).withColumn(STAMP, processing_stamp())
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            tables.overwrite_batch(read_rows(batch), rows_table, stream_id, batch_id)
-            commits = batch.groupBy("partition").agg(
-                (F.max("offset") + 1).alias("committed_offset"), F.max(STAMP).alias("committed_at")
-            )
-            tables.overwrite_batch(
-                commits.select(
-                    F.lit(group_id).alias("group_id"),
-                    F.lit(topic).alias("topic"),
-                    "partition",
-                    "committed_offset",
-                    "committed_at",
-                    F.lit(f"batch {batch_id}").alias("metadata"),
-                ),
-                commits_table,
-                stream_id,
-                batch_id,
-            )
-        finally:
-            batch.unpersist()
-
-    return (
-        lines.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger_options(available_now))
-        .start()
-    )
+    return json.dumps({topic: {str(p): starts.get(p, EARLIEST) for p in range(partitions)}})

@@ -28,7 +28,8 @@ def folder_dir(spark, odd_dir) -> str:
 
 
 def test_streams_read_files_and_folders_alike(spark, odd_dir, folder_dir):
-    for job in (stream_jobs.publish_raw_lines, stream_jobs.ingest_inbox_to_raw_topic):
+    inbox_lines = lambda *of: stream_jobs.layers_from_inbox_files(*of).select("sink", "path", "modified_at", "line_no", "line", "normalized_line")
+    for job in (stream_jobs.publish_raw_lines, inbox_lines):
         one, many = (Counter(map(str, job(spark, d).collect())) for d in (odd_dir, folder_dir))
         assert one and one == many
 

@@ -19,6 +19,7 @@ from lineforge.functions.records import decode_utf8
 from lineforge.functions.stamps import processing_stamp
 from lineforge.operators import inbox, layers
 from lineforge.operators.reconcile import reconcile_layers
+from lineforge.operators.skipped import skipped_records
 from lineforge.plans.bronze_jobs import bronze_window, read_silver, replace_window, reprocessed_silver, write_layers
 from lineforge.plans.common import lines, table
 from lineforge.sinks import tables, topic
@@ -142,6 +143,32 @@ def publish_refined_json(spark: SparkSession, tables_dir: str, processed_at=None
     return _refined_back(spark, topic_dir)
 
 
+def republish_skipped(spark: SparkSession, records: DataFrame, messages: DataFrame, topic_dir: str) -> DataFrame:
+    """Publish the refined message of every raw record that the refined topic skipped; the new messages.
+
+    ``messages`` lists what was published before. Messages in ``topic_dir`` count as well, so a second
+    run publishes nothing, and a run that stopped half-way is completed by the next. Columns: the source
+    record's partition and offset, and the silver columns parsed from the message.
+    """
+    earlier = republished(spark, topic_dir)
+    known = messages.select("source_partition", "source_offset").unionByName(earlier.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset")))
+    found = skipped_records(records, known).withColumn("ingest_time", F.col("timestamp"))
+    stages.refined_messages(found, now_millis()).write.mode("append").parquet(topic_dir)
+    return republished(spark, topic_dir)
+
+
+def republished(spark: SparkSession, topic_dir: str) -> DataFrame:
+    """The messages of a refined topic with the partition and offset of their source, parsed."""
+    value = lambda name, kind: topic.header_value("headers", name).cast(kind).alias(name)
+    return stages.parse_refined(topic.read_messages(spark, topic_dir), value("partition", "int"), value("offset", "bigint"))
+
+
+def republish_skipped_refined(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the refined messages that are missing before the newest one of each raw partition."""
+    records = table(spark, tables_dir, "raw_records", ["partition", "offset", "value", "timestamp"])
+    return republish_skipped(spark, records, table(spark, tables_dir, "refined_messages"), f"{new_run_dir(spark, 'republish')}/refined_topic")
+
+
 def refined_topic_to_table(spark: SparkSession, tables_dir: str, processed_at=None) -> DataFrame:
     """Consume the refined topic as the next stage and land its messages in a typed table."""
     run_dir = new_run_dir(spark, "refined-table")
@@ -303,6 +330,7 @@ __all__ = [
     "publish_refined_json",
     "refined_topic_to_table",
     "reprocess_bronze_window",
+    "republish_skipped_refined",
     "resume_from_committed_offsets",
 ]
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
@@ -78,10 +78,10 @@ def refined_messages(lines: DataFrame, processed_at=None, keep: Sequence[str] =
     return silver.select(*topic.message(refined_json(), headers=source_headers(keep)))
 
 
-def parse_refined(messages: DataFrame) -> DataFrame:
-    """Refined messages parsed back into the typed silver columns."""
+def parse_refined(messages: DataFrame, *keep: Column) -> DataFrame:
+    """Refined messages parsed back into the typed silver columns, after the columns to ``keep``."""
     parsed = F.from_json(F.col("value").cast("string"), SILVER_LINES, {"timeZone": "UTC"})
-    return messages.select(parsed.alias("r")).select("r.*")
+    return messages.select(*keep, parsed.alias("r")).select("*", "r.*").drop("r")
 
 
 # Chained stages: raw -> valid lines -> normalized lines -> refined.

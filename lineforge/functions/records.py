@@ -48,7 +48,7 @@ def header_text(headers: Column | str, name: str) -> Column:
 def header_number(headers: Column | str, name: str) -> Column:
     """A header value read as a BIGINT; null when missing or not all ASCII digits."""
     text = header_text(headers, name)
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint"))
 
 
 def floor_to_seconds(c: Column | str, seconds: int) -> Column:

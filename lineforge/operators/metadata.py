@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 URL_PATTERN = r"(?:https?|ftp)://[^\s]+|www\.[^\s]+"
-EMAIL_PATTERN = r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}.-]+\.[\p{L}]{2,}"
+# A match starts only where a run of name characters does, and the run is never taken apart again; otherwise
+# a long line without an '@' would cost the square of its length.
+EMAIL_PATTERN = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}.-]+\.[\p{L}]{2,}"
 
 # Scripts counted per line, as Java regex script names.
 SCRIPTS = ("Latin", "Greek", "Cyrillic", "Han", "Arabic", "Hebrew", "Hangul", "Hiragana", "Katakana", "Thai")

@@ -1,23 +1,13 @@
 """Bounded-memory estimates over normalized lines: quantiles, distinct counts, heavy hitters.
 
-Quantiles and distinct counts use Spark's built-in sketches (a Greenwald-Khanna
-style summary and HyperLogLog++), which merge partial results per task.
-Heavy hitters use a Misra-Gries summary per partition; summaries are merged
-by adding their counters, which keeps the error within n / (k + 1).
+All three are Spark's built-in sketches, which merge partial results per task: a summary of quantiles,
+HyperLogLog++, and a sketch of frequent items.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
@@ -43,42 +33,17 @@ def approx_distinct(values: DataFrame, column: str, relative_sd: float = 0.01) -
     )
 
 
-SUMMARY_SCHEMA = StructType([StructField("item", StringType()), StructField("count", LongType())])
-
-
-def _prune(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (capacity+1)-th largest count, keep what stays positive."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
-def _misra_gries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            exact = batch["item"].value_counts(dropna=True)
-            summary = _prune(summary.add(exact, fill_value=0).astype("int64"), capacity)
-        yield pd.DataFrame({"item": summary.index.astype(object), "count": summary.values.astype("int64")})
-
-    return summarize
+# Values the frequent-items sketch keeps count of. Its estimates are off by less than 4 / FREQUENT_ITEMS of all rows.
+FREQUENT_ITEMS = 10_000
 
 
 def heavy_hitters(items: DataFrame, column: str, support: float = 0.005, error: float = 0.001) -> DataFrame:
-    """Every value making up at least ``support`` of the rows, with an estimate within ``error`` * n.
+    """Every value making up at least ``support`` of the rows, with an estimate within ``error`` * n, in one pass.
 
-    Each partition keeps at most k counters with k + 1 > 2 / error, so every
-    estimate undercounts by less than error * n / 2. A value is reported when its
-    estimate reaches (support - error / 2) * n: values at the support level are
-    always reported, and values below support - error never are.
+    A value is reported when its estimate reaches (support - error / 2) * n: values at the support
+    level are always reported, and values below support - error never are.
     """
-    capacity = int(2.0 / error) + 1
-    summaries = items.select(F.col(column).alias("item")).mapInPandas(_misra_gries(capacity), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("estimate"))
-    n = items.agg(F.count(F.lit(1))).scalar()
-    threshold = (F.lit(support) - F.lit(error) / 2) * n
-    return merged.where(F.col("estimate") >= threshold).select(
-        F.col("item").alias(column), F.col("estimate").cast("bigint").alias("estimate")
-    )
+    least = support - error / 2
+    found = items.agg(F.expr(f"approx_top_k(`{column}`, {int(1 / least) + 1}, {FREQUENT_ITEMS})").alias("top"), F.count(F.lit(1)).alias("n"))
+    top = found.select("n", F.inline("top"))
+    return top.where(F.col("count") >= F.lit(least) * F.col("n")).select(F.col("item").alias(column), F.col("count").alias("estimate"))

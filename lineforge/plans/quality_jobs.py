@@ -89,12 +89,5 @@ def approx_distinct_normalized_lines(spark: SparkSession, tables_dir: str) -> Da
 
 
 def approx_top_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Normalized gold lines making up at least 0.5% of gold rows, from Misra-Gries summaries."""
+    """Normalized gold lines making up at least 0.5% of gold rows, from a sketch of frequent items."""
     return sketches.heavy_hitters(_gold(spark, tables_dir), "normalized_line", support=0.005, error=0.001)
-
-
-def ingest_quality_by_minute_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per minute of record time: records, null, blank, valid and empty-after-normalization lines."""
-    recs = records(spark, tables_dir, ["value", "timestamp"], heavy=True)
-    return quality.quality_by_minute(recs)
-

@@ -44,7 +44,7 @@ def test_finished_days_become_one_part(spark, table):
     assert days.fold(spark, table, "stored_at") == [date(2026, 6, 1), date(2026, 6, 2)]
     assert content(spark, table) == before == Counter({(1, "a"): 3, (1, None): 1, (2, "b"): 1, (3, "c"): 1, (3, "d"): 2})
     assert parts(spark, table) == 2  # only the newest day's batches are left
-    files = spark.read.parquet(days.folder_of(spark, table)).groupBy("day").agg(F.countDistinct(F.input_file_name()).alias("files"))
+    files = spark.read.parquet(days.folder_of(spark, table)).groupBy("day").agg(F.countDistinct("_metadata.file_path").alias("files"))
     assert [r.files for r in files.collect()] == [1, 1]
     put(spark, table, 4, 3, ["d", "d"])  # the newest batch is written again
     assert days.fold(spark, table, "stored_at") == [] and content(spark, table) == before

@@ -45,12 +45,15 @@ def test_topic_of_blank_lines_gives_bronze_rows_only(spark):
 def test_window_is_replaced_and_other_rows_stay(spark):
     folder = new_run_dir(spark, "window")
     at = lambda day, hour: datetime(2026, 6, day, hour)
-    bronze = spark.createDataFrame([(f"Line {d} {h}", at(d, h), at(d, h)) for d in (1, 2, 3) for h in (1, 13)], "line string, ingest_time timestamp, stored_at timestamp")
+    bronze = spark.createDataFrame([(f"Line {d} {h}", at(d, h), at(d, h)) for d in (1, 2, 3, 4) for h in (1, 13)], "line string, ingest_time timestamp, stored_at timestamp")
     old, new = datetime(2026, 7, 1), datetime(2026, 8, 1)
     bronze_jobs.write_layers(bronze_jobs.reprocessed_silver(bronze, old), folder)
     start, end = "2026-06-01 12:00:00", "2026-06-03 12:00:00"
+    outside = lambda: {f for layer in ("silver", "gold") for f in spark.read.parquet(f"{folder}/{layer}").inputFiles() if "=2026-06-04" in f}
+    before = outside()
     bronze_jobs.replace_window(bronze_jobs.reprocessed_silver(bronze_jobs.bronze_window(bronze, start, end), new), folder, start, end)
-    want = Counter((f"line {d} {h}", new if at(1, 12) <= at(d, h) < at(3, 12) else old) for d in (1, 2, 3) for h in (1, 13))
+    want = Counter((f"line {d} {h}", new if at(1, 12) <= at(d, h) < at(3, 12) else old) for d in (1, 2, 3, 4) for h in (1, 13))
+    assert before and outside() == before  # files of days outside the window aren't written again
     for layer in ("silver", "gold"):
         rows = spark.read.parquet(f"{folder}/{layer}").select("normalized_line", "processed_at").collect()
         assert Counter(map(tuple, rows)) == want

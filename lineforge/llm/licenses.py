@@ -22,18 +22,37 @@ SENTENCES = {
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
-    "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd-names": "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "apache-2-grant": "licensed under the apache license version 2 0 the license",
+    "bsd-author": "the name of the author may not be used to endorse or promote products derived from this software without specific prior written permission",
+    "isc-and-grant": "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "apache-2-asf-grant": "the asf licenses this file to you under the apache license version 2 0 the license",
     "apache-2-use": "you may not use this file except in compliance with the license",
     "gpl-grant": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
     "gpl-3-grant": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "gpl-3-version": "either version 3 of the license or at your option any later version",
     "gpl-2-grant": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
     "gpl-2-version": "either version 2 of the license or at your option any later version",
+    "gpl-2-only-grant": "you can redistribute it and or modify it under the terms of the gnu general public license version 2 as published by the free software foundation",
+    "lgpl-grant": "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation",
+    "lgpl-3-grant": "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "lgpl-2-1-grant": "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version",
+    "lgpl-2-1-version": "either version 2 1 of the license or at your option any later version",
+    "agpl-grant": "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation",
+    "agpl-3-grant": "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "cc0-dedication": "to the extent possible under law the author s have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide",
+    "unlicense": "this is free and unencumbered software released into the public domain",
     "mpl-2-grant": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "all-rights": "all rights reserved",
 }
 
+#: Wordings that differ between texts, and how they stand in ``SENTENCES``. A holder's name may end in a mark, as
+#: in "Inc.", and so be cut off.
+ALIKE = {
+    r"^(?:neither the names? .*)?nor the names? of (?:[a-z]+ )?contributors": "nor the names of its contributors",
+    r"^to the extent possible under law .* (?:has|have) (?:waived|dedicated) all copyright and related (?:and|or) neighboring rights to .*$": "to the extent possible under law the author s have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide",
+}
+
 #: How short notices name a licence, as patterns over normalised words; "license" may follow.
 NAMES = {
     "MIT": r"(?:expat |x11 )?mit",
@@ -43,6 +62,11 @@ NAMES = {
     "Apache-2.0": r"apache(?: software)?(?: license)? (?:version |v ?)?2(?: 0)?",
     "GPL-3.0": r"(?:gnu )?(?:general public license|gpl)(?: gpl)? ?(?:version |v ?)?3(?: 0)?",
     "GPL-2.0": r"(?:gnu )?(?:general public license|gpl)(?: gpl)? ?(?:version |v ?)?2(?: 0)?",
+    "LGPL-2.1": r"(?:gnu )?(?:(?:lesser|library) general public license|lgpl)(?: lgpl)? ?(?:version |v ?)?2 1",
+    "LGPL-3.0": r"(?:gnu )?(?:lesser general public license|lgpl)(?: lgpl)? ?(?:version |v ?)?3(?: 0)?",
+    "AGPL-3.0": r"(?:gnu )?(?:affero general public license|agpl)(?: agpl)? ?(?:version |v ?)?3(?: 0)?",
+    "CC0-1.0": r"(?:creative commons (?:cc0|zero)|cc0)(?: (?:version |v ?)?1(?: 0)?)?(?: universal)?(?: public domain dedication)?",
+    "Unlicense": r"unlicense",
     "MPL-2.0": r"(?:mozilla public license|mpl)(?: mpl)? ?(?:version |v ?)?2(?: 0)?",
     "CC-BY-NC-4.0": r"(?:creative commons attribution non ?commercial|cc by nc) (?:version |v ?)?4(?: 0)?(?: international)?(?: public)?",
     "CC-BY-4.0": r"(?:creative commons attribution|cc by) (?:version |v ?)?4(?: 0)?(?: international)?(?: public)?",
@@ -56,12 +80,17 @@ SPDX = r"SPDX-License-Identifier:[ \t]*([^\r\n]*)"
 #: Licences by the sentence runs that state them, besides short notices and SPDX lines. Other sentences may stand between those of a run.
 RULES = {
     "MIT": (("mit-grant", "mit-notice-kept"),),
-    "ISC": (("isc-grant",),),
-    "BSD-3-Clause": (("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"),),
+    "ISC": (("isc-grant",), ("isc-and-grant",)),
+    "BSD-3-Clause": (("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"), ("bsd-grant", "bsd-source", "bsd-binary", "bsd-author")),
     "BSD-2-Clause": (("bsd-grant", "bsd-source", "bsd-binary"),),
-    "Apache-2.0": (("apache-2-grant", "apache-2-use"),),
+    "Apache-2.0": (("apache-2-grant", "apache-2-use"), ("apache-2-asf-grant", "apache-2-use")),
     "GPL-3.0": (("gpl-3-grant",), ("gpl-grant", "gpl-3-version")),
-    "GPL-2.0": (("gpl-2-grant",), ("gpl-grant", "gpl-2-version")),
+    "GPL-2.0": (("gpl-2-grant",), ("gpl-grant", "gpl-2-version"), ("gpl-2-only-grant",)),
+    "LGPL-2.1": (("lgpl-2-1-grant",), ("lgpl-grant", "lgpl-2-1-version")),
+    "LGPL-3.0": (("lgpl-3-grant",), ("lgpl-grant", "gpl-3-version")),
+    "AGPL-3.0": (("agpl-3-grant",), ("agpl-grant", "gpl-3-version")),
+    "CC0-1.0": (("cc0-dedication",),),
+    "Unlicense": (("unlicense",),),
     "MPL-2.0": (("mpl-2-grant",),),
     "CC-BY-NC-4.0": (),
     "CC-BY-4.0": (),
@@ -70,6 +99,8 @@ RULES = {
 }
 #: A licence on the left is part of the one on the right and isn't reported with it.
 PART_OF = {"BSD-2-Clause": "BSD-3-Clause"}
+#: Stands in the headers of many licences, and is reported only without any.
+RESERVED = "all-rights-reserved"
 
 #: Sentences end at . ; : ! ? before white space, but not after "v." for version, and at a
 #: line that is empty or has only comment marks. A notice's first words also begin a sentence on a new line.
@@ -88,9 +119,10 @@ def known_sentences(text: Column, boundary: str) -> Column:
     def identify(sentence: Column) -> Column:
         words = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
         named = [F.when(words.rlike(BEFORE_NAME + pattern + AFTER_NAME), F.lit(f"{name.lower()}-named")) for name, pattern in NAMES.items()]
-        return F.coalesce(F.try_element_at(known, F.regexp_replace(words, LIST_MARK, "")), F.when(words.contains(" under "), F.coalesce(*named)))
+        alike = reduce(lambda c, item: F.regexp_replace(c, *item), ALIKE.items(), F.regexp_replace(words, LIST_MARK, ""))
+        return F.coalesce(F.try_element_at(known, alike), F.when(words.contains(" under "), F.coalesce(*named)))
 
-    sized = F.filter(F.split(text, boundary), lambda s: F.length(s).between(shortest, longest) & s.rlike(r"(?i)licen|copyright|permi|redistribut|reserved|endorse|(?:released|distributed|published|provided|available)\W+under"))
+    sized = F.filter(F.split(text, boundary), lambda s: F.length(s).between(shortest, longest) & s.rlike(r"(?i)licen|copyright|permi|redistribut|reserved|endorse|public domain|(?:released|distributed|published|provided|available)\W+under"))
     return F.filter(F.transform(sized, identify), lambda name: name.isNotNull())
 
 
@@ -116,9 +148,12 @@ def scan(df: DataFrame, text: str = "text") -> DataFrame:
 
     short = {name: ((f"{name.lower()}-named",), (f"{name.lower()}-spdx",)) for name in NAMES}
     stated = {name: reduce(Column.__or__, map(states, runs + short.get(name, ()))) for name, runs in RULES.items()}
-    named = [F.when(stated[name] & ~stated[PART_OF[name]] if name in PART_OF else stated[name], F.lit(name)) for name in sorted(RULES)]
+    stated |= {part: stated[part] & ~stated[whole] for part, whole in PART_OF.items()}
+    named = [F.when(stated[name], F.lit(name)) for name in sorted(RULES) if name != RESERVED]
     sentences = F.array_distinct(F.concat("license_sentences", "_by_line"))
-    licenses = F.when(F.size(sentences) > 0, F.array_compact(F.array(*named))).otherwise(F.array().cast("array<string>"))
+    none = F.array().cast("array<string>")
+    licenses = F.when(F.size(sentences) > 0, F.array_compact(F.array(*named))).otherwise(none)
+    licenses = F.when((F.size(licenses) == 0) & stated[RESERVED], F.array(F.lit(RESERVED))).otherwise(licenses)
     return found.withColumns({"licenses": licenses, "license_sentences": sentences}).drop("_by_line")
 
 

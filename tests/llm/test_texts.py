@@ -89,6 +89,22 @@ the Free Software Foundation, either version 3 of the License, or
 it under the terms of the GNU General Public License as published by
 the Free Software Foundation; either version 2 of the License, or
 (at your option) any later version.""",
+    "LGPL-2.1": """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.""",
+    "LGPL-3.0": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Lesser General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "AGPL-3.0": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "CC0-1.0": """To the extent possible under law, the author(s) have dedicated all
+copyright and related and neighboring rights to this software to the
+public domain worldwide. This software is distributed without any warranty.""",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
 License, v. 2.0. If a copy of the MPL was not distributed with this
 file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
@@ -121,11 +137,33 @@ def test_wrapped_notices_in_comments(spark):
     assert licenses_of(spark, found) == [["MIT"]] * 8 + [["BSD-3-Clause"]] * 8
 
 
+def test_headers_as_projects_write_them(spark):
+    owned = "Copyright 2010 {0} All rights reserved.\n\n" + OFFICIAL["BSD-3-Clause"].replace("the copyright holder", "{0}")
+    found = {
+        owned.format("Google Inc."): ["BSD-3-Clause"],
+        owned.format("the University of Somewhere").replace("names of its", "names of"): ["BSD-3-Clause"],
+        OFFICIAL["BSD-2-Clause"] + "\n3. The name of the author may not be used to endorse or promote products derived from this software without specific prior written permission.": ["BSD-3-Clause"],
+        """# Licensed to the Apache Software Foundation (ASF) under one or more
+# contributor license agreements.  See the NOTICE file distributed with
+# this work for additional information regarding copyright ownership.
+# The ASF licenses this file to You under the Apache License, Version 2.0
+# (the "License"); you may not use this file except in compliance with
+# the License.  You may obtain a copy of the License at""": ["Apache-2.0"],
+        """This program is free software; you can redistribute it and/or modify it under the terms of the
+GNU General Public License version 2 as published by the Free Software Foundation.""": ["GPL-2.0"],
+        OFFICIAL["ISC"].replace("and/or distribute", "and distribute"): ["ISC"],
+        "To the extent possible under law, Jane Doe has waived all copyright and related or neighboring rights to Some Work.": ["CC0-1.0"],
+        "Copyright 2010 Someone. All rights reserved.": ["all-rights-reserved"],
+    }
+    assert licenses_of(spark, list(found)) == list(found.values())
+
+
 def test_short_notices_and_spdx_lines(spark):
     names = {
         "MIT": "MIT License", "ISC": "ISC license", "BSD-3-Clause": "BSD 3-Clause License", "BSD-2-Clause": "2-clause BSD license",
         "Apache-2.0": "Apache License 2.0", "GPL-3.0": "GNU General Public License v3.0", "GPL-2.0": "GPLv2", "MPL-2.0": "Mozilla Public License, v. 2.0",
         "CC-BY-NC-4.0": "CC BY-NC 4.0", "CC-BY-4.0": "CC BY 4.0 license", "CC-BY-SA-4.0": "CC BY-SA 4.0",
+        "LGPL-2.1": "GNU Lesser General Public License v2.1", "LGPL-3.0": "LGPLv3", "AGPL-3.0": "GNU AGPL v3", "CC0-1.0": "CC0 1.0 Universal", "Unlicense": "Unlicense",
     }
     assert set(names) == set(licenses.RULES) - {"all-rights-reserved"}
     forms = ["This project is licensed under the {} - see the LICENSE file for details.", "Prose\nReleased under the {}", "This work is licensed under the terms of the {}."]

@@ -27,6 +27,8 @@ from lineforge.sources.tables import read_table
 
 ORDER = 3
 BACKOFF = 0.4
+#: Width of an n-gram's hash. Of 10^12 different n-grams, one in 70,000 would share its hash with another.
+HASH_BITS = 56
 #: Text that one block holds, about.
 BLOCK_BYTES = 8 << 20
 
@@ -34,10 +36,11 @@ BLOCK_BYTES = 8 << 20
 def grams(words: Sets, order: int) -> list[np.ndarray]:
     """For each length up to ``order``, the hash of the n-gram that ends at each word; 0 where the text is too short."""
     place = np.arange(len(words.hashes)) - np.repeat(words.offsets[:-1], np.diff(words.offsets))
-    out = [mix(words.hashes ^ np.uint64(0x452821E638D01377)) | np.uint64(1)]
+    narrow = lambda hashes: np.maximum(mix(hashes) >> np.uint64(64 - HASH_BITS), np.uint64(1))
+    out = [narrow(words.hashes ^ np.uint64(0x452821E638D01377))]
     for length in range(2, order + 1):
         before = np.r_[np.zeros(min(1, len(place)), np.uint64), out[-1][:-1]]
-        joined = mix(before * np.uint64(0x9E3779B97F4A7C15) + words.hashes) | np.uint64(1)
+        joined = narrow(before * np.uint64(0x9E3779B97F4A7C15) + words.hashes)
         out.append(np.where(place >= length - 1, joined, np.uint64(0)))
     return out
 
@@ -65,20 +68,25 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
-def own_counts(ids: np.ndarray, document: np.ndarray, size: int) -> np.ndarray:
-    """How often each n-gram occurs in its own document."""
-    _, inverse, counts = np.unique(document * size + ids, return_inverse=True, return_counts=True)
-    return counts[inverse]
+def log_scores(words: Sets, order: int, total: int, counts: np.ndarray) -> np.ndarray:
+    """Natural logarithm of every word's score.
 
-
-def log_scores(words: Sets, order: int, total: int, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Natural logarithm of every word's score. ``hashes`` (sorted) and ``counts`` hold the whole corpus's n-grams of these texts."""
+    ``counts`` holds how often each distinct n-gram of these texts occurs in the whole corpus, in order of
+    hash. One sort finds the n-grams and, because it keeps the order of documents, their occurrences in
+    each of these.
+    """
     document = np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets))
     rest = total - np.diff(words.offsets)[document]
-    elsewhere = []
-    for gram in grams(words, order):
-        at = np.where(gram > 0, np.searchsorted(hashes, gram), len(hashes))  # the last place is that of no n-gram
-        elsewhere.append(np.where(gram > 0, np.append(counts, 0)[at] - own_counts(at, document, len(hashes) + 1), 0))
+    every = np.concatenate(grams(words, order))
+    by_hash = np.argsort(every, kind="stable")
+    every, owner = every[by_hash], document[by_hash % len(document)]
+    fresh = np.append(True, every[1:] != every[:-1])
+    own = np.flatnonzero(fresh | np.append(True, owner[1:] != owner[:-1]))
+    own = np.diff(np.append(own, len(every)))
+    known = np.append(0, counts) if every[0] == 0 else counts  # the hash 0 is that of no n-gram
+    elsewhere = np.empty(len(every), np.int64)
+    elsewhere[by_hash] = np.where(every > 0, known[np.cumsum(fresh) - 1] - np.repeat(own, own), 0)
+    elsewhere = elsewhere.reshape(order, -1)
     place = np.arange(len(document)) - np.repeat(words.offsets[:-1], np.diff(words.offsets))
     # A word that occurs nowhere else counts as if it had been seen half a time.
     score = np.maximum(elsewhere[0], 0.5) / np.maximum(rest, 1)
@@ -103,7 +111,7 @@ def score_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text", o
     total, size = docs.select(F.sum(F.size(F.expr(r"regexp_extract_all(text, '[^ \\t-\\r]+', 0)"))), F.sum(F.octet_length("text"))).first()
     total, blocks = max(total or 0, 0), max(1, math.ceil((size or 0) / block_bytes))
     bits = max(1, math.ceil(math.log2(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))))
-    shift = np.uint64(64 - bits)
+    shift = np.uint64(HASH_BITS - bits)
     dealt = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"), "doc_id", "text").groupBy("block")
 
     def ask(table: pa.Table) -> pa.Table:
@@ -129,9 +137,8 @@ def score_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text", o
         lengths, sums = np.diff(words.offsets), np.zeros(texts.num_rows)
         if len(words.hashes):
             counts = np.concatenate([unpacked(t) for t in totals.sort_by("range")["totals"].to_pylist()]).view(np.int64)
-            hashes, _ = distinct_counts(grams(words, order))
             some = np.flatnonzero(lengths)
-            sums[some] = np.add.reduceat(log_scores(words, order, total, hashes, counts), words.offsets[some])
+            sums[some] = np.add.reduceat(log_scores(words, order, total, counts), words.offsets[some])
         perplexity = np.exp(-sums / np.maximum(lengths, 1))
         return pa.table({"doc_id": texts["doc_id"], "n_words": lengths, "log_score": sums, "perplexity": pa.array(perplexity, mask=lengths == 0)})
 

@@ -26,6 +26,14 @@ def broadcast_if_small(df: DataFrame, numbers: int) -> DataFrame:
     return F.broadcast(df) if numbers <= BROADCAST_NUMBERS else df
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has such a column, whatever its case."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The component of every node that has an edge, named by its smallest node.
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineforge.llm.arrays import offsets_of, release_memory, text_bytes, text_slices
+from lineforge.llm.components import unused_name
 from lineforge.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -157,7 +158,8 @@ def identify(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
     without languages, every text gets ``und`` and those with letters aren't rejected. Equal cosines
     go to the language that sorts first.
     """
-    keep = df.drop("lang_pred", "score", "rejected", "_has_letter")
+    keep = df.drop("lang_pred", "score", "rejected")
+    lettered = unused_name(df, "has_letter")
     schema = keep.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("rejected")).schema
     shared = df.sparkSession.sparkContext.broadcast(model)  # bounded by languages x clusters x features
 
@@ -165,7 +167,7 @@ def identify(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
         languages, centroids, floors, weights = shared.value
         names = np.array([*languages, UNDETERMINED], object)
         for batch in text_slices(batches, text, SLICE_BYTES, ROW_BYTES):
-            known = batch.column("_has_letter").to_numpy(zero_copy_only=False).astype(bool)
+            known = batch.column(lettered).to_numpy(zero_copy_only=False).astype(bool)
             short = is_short(batch.column(text)).to_numpy(zero_copy_only=False).astype(int)
             best, score = np.full(len(known), len(languages)), np.zeros(len(known))
             if len(languages):
@@ -174,10 +176,10 @@ def identify(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
                 score = np.where(known, np.clip(cosine.max(axis=1), 0, 1), 0.0)
             rejected = ~known | (score < np.vstack([floors, (0.0, 0.0)])[best, short])
             added = [pa.array(names[best], pa.string()), pa.array(score.astype(float)), pa.array(rejected)]
-            yield pa.RecordBatch.from_arrays([*batch.drop_columns(["_has_letter"]).columns, *added], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.drop_columns([lettered]).columns, *added], names=schema.names)
 
     has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    return keep.withColumn("_has_letter", has_letter).mapInArrow(run, schema)
+    return keep.withColumn(lettered, has_letter).mapInArrow(run, schema)
 
 
 def held_out(doc_id: str = "doc_id"):

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineforge.llm.components import unused_name
 from lineforge.sources.tables import read_table
 
 #: Known licence sentences by identifier, in lower case with single spaces between words and numbers.
@@ -139,22 +140,23 @@ def scan(df: DataFrame, text: str = "text") -> DataFrame:
     A null or empty text, or one without a known sentence, has empty arrays. Columns of these names
     are replaced. Repeated statements count once.
     """
-    keep = df.drop("licenses", "license_sentences", "_by_line")
-    found = keep.withColumns({"license_sentences": F.coalesce(known_sentences(F.col(text), SENTENCE_END), F.array().cast("array<string>")), "_by_line": F.coalesce(F.concat(known_sentences(F.col(text), LINE_END), spdx_lines(F.col(text))), F.array().cast("array<string>"))})
+    keep = df.drop("licenses", "license_sentences")
+    by_line = unused_name(df, "by_line")
+    found = keep.withColumns({"license_sentences": F.coalesce(known_sentences(F.col(text), SENTENCE_END), F.array().cast("array<string>")), by_line: F.coalesce(F.concat(known_sentences(F.col(text), LINE_END), spdx_lines(F.col(text))), F.array().cast("array<string>"))})
 
     def states(run: tuple[str, ...]) -> Column:
         wanted = f" {' '.join(run)} "
-        return reduce(Column.__or__, [F.concat(F.lit(" "), F.array_join(c, " "), F.lit(" ")).contains(wanted) for c in ("license_sentences", "_by_line")])
+        return reduce(Column.__or__, [F.concat(F.lit(" "), F.array_join(c, " "), F.lit(" ")).contains(wanted) for c in ("license_sentences", by_line)])
 
     short = {name: ((f"{name.lower()}-named",), (f"{name.lower()}-spdx",)) for name in NAMES}
     stated = {name: reduce(Column.__or__, map(states, runs + short.get(name, ()))) for name, runs in RULES.items()}
     stated |= {part: stated[part] & ~stated[whole] for part, whole in PART_OF.items()}
     named = [F.when(stated[name], F.lit(name)) for name in sorted(RULES) if name != RESERVED]
-    sentences = F.array_distinct(F.concat("license_sentences", "_by_line"))
+    sentences = F.array_distinct(F.concat("license_sentences", by_line))
     none = F.array().cast("array<string>")
     licenses = F.when(F.size(sentences) > 0, F.array_compact(F.array(*named))).otherwise(none)
     licenses = F.when((F.size(licenses) == 0) & stated[RESERVED], F.array(F.lit(RESERVED))).otherwise(licenses)
-    return found.withColumns({"licenses": licenses, "license_sentences": sentences}).drop("_by_line")
+    return found.withColumns({"licenses": licenses, "license_sentences": sentences}).drop(by_line)
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineforge.llm.arrays import mix, offsets_of, ragged_index, release_memory, text_bytes, text_slices
-from lineforge.llm.components import broadcast_if_small, components, stored, tasks_of
+from lineforge.llm.components import broadcast_if_small, components, stored, tasks_of, unused_name
 from lineforge.llm.shingles import WORDS, Sets, distinct, set_hashes, word_hashes, word_runs
 from lineforge.sources.tables import read_table
 
@@ -195,13 +195,14 @@ def dedup_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text", perce
     """
     docs = df.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
     repeated = stored(repeated_lines(docs, percent))
-    gone = repeated.groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_list("line").alias("_gone"))
-    joined = df.drop("removed_lines").join(broadcast_if_small(gone, repeated.count()), F.col(doc_id).cast("long") == F.col("_doc_id"), "left").drop("_doc_id")
+    id_name, gone_name = unused_name(df, "gone_id"), unused_name(df, "gone_lines")
+    gone = repeated.groupBy(F.col("doc_id").alias(id_name)).agg(F.collect_list("line").alias(gone_name))
+    joined = df.drop("removed_lines").join(broadcast_if_small(gone, repeated.count()), F.col(doc_id).cast("long") == F.col(id_name), "left").drop(id_name)
     schema = df.drop("removed_lines").select("*", F.lit(0).cast("long").alias("removed_lines")).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, text):
-            gone, texts = batch.column("_gone").to_pylist(), batch.column(text)
+            gone, texts = batch.column(gone_name).to_pylist(), batch.column(text)
             if any(gone):
                 texts = texts.to_pylist()
                 for row, numbers in enumerate(gone):

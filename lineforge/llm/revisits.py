@@ -42,7 +42,8 @@ def resolve(records: DataFrame, block: str = "day") -> DataFrame:
     that the response doesn't have, or ``no_response`` if there is no earlier status 200. Resolved rows
     have ``response_id``, the merged ``headers`` and the response's ``payload_digest``; for the others
     these are null. Only records strictly earlier count; of two at one time, that with the greater
-    record id. Records without a URL or time resolve to ``no_response``. Other columns are left out.
+    record id. Records without a URL or time resolve to ``no_response``. Of responses with the same record
+    id, the latest counts; a revisit that is stored twice gives two rows. Other columns are left out.
 
     A page may hold a large share of all records. Its records are therefore cut into blocks of time:
     a window finds the latest response within a block, and a short table of the last response per
@@ -65,7 +66,7 @@ def resolve(records: DataFrame, block: str = "day") -> DataFrame:
     carried = blocks.select("page", "block", F.max("last").over(before).alias("carried"))
 
     chosen = revisits.join(carried, ["page", "block"], "left").withColumn("response_id", F.coalesce("near", "carried")["record_id"])
-    stored = rows.where(full).select(F.col("record_id").alias("response_id"), response.alias("response"))
+    stored = rows.where(full).groupBy(F.col("record_id").alias("response_id")).agg(F.max(response).alias("response"))
     found = chosen.join(stored, "response_id", "left")
 
     def same(name: str) -> Column:

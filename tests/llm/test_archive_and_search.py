@@ -43,3 +43,10 @@ def test_top_k_equals_brute_force_with_ties(spark):
         want += [(q, rank + 1, i, -score) for rank, (score, i) in enumerate(best)]
     assert sorted(map(tuple, found)) == sorted(want)
     assert top_k(spark.createDataFrame([], "id long, vector array<long>"), F.col("id") % 20 == 0).count() == 0
+
+
+def test_a_response_stored_twice_resolves_a_revisit_once(spark):
+    at = lambda hours: datetime(2026, 6, 1) + timedelta(hours=hours)
+    response = ("a", "http://site.org", at(0), 200, [("ETag", "1")], "digest")
+    rows = [response, response, ("r", "http://site.org", at(1), 304, None, None)]
+    assert [(r.record_id, r.response_id) for r in resolve(spark.createDataFrame(rows, RECORD_SCHEMA)).collect()] == [("r", "a")]

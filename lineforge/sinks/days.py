@@ -14,12 +14,12 @@ Folded batches leave the catalog, but their files are left for the table's owner
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from lineforge.sinks.tables import REPLAY_COLUMNS, current
+from lineforge.sources.tables import read_or_empty
 
 DAY = "day"
 BATCH_OF_DAY = [DAY, *REPLAY_COLUMNS]
@@ -39,12 +39,7 @@ def folder_of(spark: SparkSession, table: str) -> str:
 
 def _folded(spark: SparkSession, table: str) -> DataFrame:
     schema = StructType([*spark.table(table).schema, StructField(DAY, DateType())])
-    try:
-        return spark.read.schema(schema).parquet(folder_of(spark, table))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+    return read_or_empty(spark, folder_of(spark, table), schema)
 
 
 def _recent(spark: SparkSession, table: str, stamp: str) -> DataFrame:

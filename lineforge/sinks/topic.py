@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -18,6 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from lineforge.functions.records import header_bytes
 from lineforge.schemas import MESSAGE
 from lineforge.sinks.tables import REPLAY_COLUMNS
+from lineforge.sources.tables import read_or_empty
 
 # Full acknowledgement: the leader waits for every in-sync replica.
 KAFKA_ACKS = "all"
@@ -67,12 +67,7 @@ def read_messages(spark: SparkSession, path: str, with_batch: bool = False) -> D
     ``with_batch`` adds the columns that name the batch a message was published in.
     """
     schema = StructType([*MESSAGE, StructField("stream_id", StringType()), StructField("batch_id", LongType())]) if with_batch else MESSAGE
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+    return read_or_empty(spark, path, schema)
 
 
 def header_value(headers: Column | str, name: str) -> Column:

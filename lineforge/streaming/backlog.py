@@ -20,13 +20,13 @@ from collections import defaultdict
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineforge.functions.stamps import processing_stamp
 from lineforge.functions.text import is_valid_line
 from lineforge.sinks.tables import current, read_layer
+from lineforge.sources.tables import read_or_empty
 from lineforge.sources.topic import RAW_TOPIC, raw_lines, read_topic
 from lineforge.streaming.layers import STAMP, LayerOutputs, SinkHook, layer_writer, stream_id_for
 
@@ -84,15 +84,6 @@ def within(records: DataFrame, ranges: Iterable[tuple[int, int, int]]) -> DataFr
     return records.where(chosen)
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def _append(spark: SparkSession, rows: list[tuple], path: str, schema: str) -> None:
     """Add rows as one small file, which is there as a whole or not at all."""
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
@@ -100,7 +91,7 @@ def _append(spark: SparkSession, rows: list[tuple], path: str, schema: str) -> N
 
 def commits(spark: SparkSession, state_dir: str) -> DataFrame:
     """All commits made under ``state_dir``, with the batch and the run that made them."""
-    return _read(spark, f"{state_dir}/commits", COMMIT_SCHEMA)
+    return read_or_empty(spark, f"{state_dir}/commits", COMMIT_SCHEMA)
 
 
 def work_off(
@@ -123,7 +114,7 @@ def work_off(
     done = commits(spark, state_dir).groupBy("partition").agg(F.max("committed_offset").alias("at"), F.max("batch").alias("batch"), F.max("run").alias("run")).collect()
     at = dict(starts or {}) | {row.partition: row.at for row in done}
     run, last, run_starts, count = max((row.run for row in done), default=0) + 1, max((row.batch for row in done), default=-1), dict(at), 0
-    pending = sorted(map(tuple, _read(spark, f"{state_dir}/plans", PLAN_SCHEMA).where(F.col("batch") > last).collect()))
+    pending = sorted(map(tuple, read_or_empty(spark, f"{state_dir}/plans", PLAN_SCHEMA).where(F.col("batch") > last).collect()))
     while True:
         records = read_topic(spark, topic_path)
         if not pending:

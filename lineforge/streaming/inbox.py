@@ -15,11 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineforge.sinks import topic
+from lineforge.sources.tables import read_or_empty
 from lineforge.sources.text_tree import TextFile, is_text_file, list_files, with_line_numbers
 from lineforge.streaming.layers import stream_id_for
 
@@ -53,12 +53,7 @@ def published_lines(spark: SparkSession, topic_dir: str) -> DataFrame:
 
 def last_round(spark: SparkSession, record_dir: str) -> tuple[int, set[TextFile]]:
     """The number of the last recorded round and its files; -1 and none before the first."""
-    try:
-        record = spark.read.schema(f"{RECORD_SCHEMA}, round int").parquet(record_dir)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return -1, set()
+    record = read_or_empty(spark, record_dir, f"{RECORD_SCHEMA}, round int")
     number = record.agg(F.max("round")).first()[0]
     if number is None:
         return -1, set()
@@ -108,5 +103,5 @@ def ingest_and_clear(
         number += 1
         topic.publish_batch(drop_line_messages(with_line_numbers(spark, inbox_dir, taken)), topic_dir, stream_id, number)
         # One small file, so the record is there as a whole or not at all.
-        spark.createDataFrame(taken, RECORD_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{record_dir}/round={number}")
+        spark.createDataFrame(taken, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{record_dir}/round={number}")
         recorded, count = set(taken), count + len(taken)

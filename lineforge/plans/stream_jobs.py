@@ -24,11 +24,11 @@ from lineforge.plans.bronze_jobs import bronze_window, read_silver, replace_wind
 from lineforge.plans.common import lines, table
 from lineforge.sinks import tables, topic
 from lineforge.sources.inbox import MAX_BYTES_PER_TRIGGER, read_drop_stream
-from lineforge.sources.tables import spread, table_glob, table_path
+from lineforge.sources.tables import read_or_empty, spread, table_glob, table_path
 from lineforge.sources.topic import LAYER_CONSUMER_GROUP, RAW_TOPIC, kafka_source_options, raw_lines, read_kafka_stream, read_topic_stream
 from lineforge.sources.workspace import new_run_dir
 from lineforge.streaming import layers as layer_stream
-from lineforge.streaming import backlog, resends, resume, stages
+from lineforge.streaming import backlog, follow, resends, resume, stages
 
 RECORD_KEY_SCHEMA = StructType([StructField("partition", IntegerType()), StructField("offset", LongType())])
 DROP_LINE_KEY_SCHEMA = StructType(
@@ -115,6 +115,26 @@ def layers_from_inbox_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layer_stream.layer_rows(spark, outputs)
 
 
+def follow_drops(spark: SparkSession, drops_path: str, run_dir: str, **intake) -> DataFrame:
+    """Keep the lines of all drops in bronze and those of each path's latest drop in silver and gold; the silver rows.
+
+    A later run with the same folder goes on where this one ended. ``intake`` bounds each micro-batch,
+    as in ``read_drop_stream``.
+    """
+    bronze = layer_stream.create_outputs(spark, f"{run_dir}/tables", database_of(run_dir), keep=DROP_LINE_KEY_SCHEMA)
+    published = inbox.raw_topic_records(read_drop_stream(spark, drops_path, **intake))
+    every_line = published.select("path", "modified_at", "line_no", decode_utf8("value").alias("line"), processing_stamp().alias("ingest_time"))
+    stages.run_to_end(layer_stream.start_layer_stream(every_line, bronze, f"{run_dir}/checkpoints/bronze", available_now=True, sinks=["bronze"]))
+    stages.run_to_end(follow.start_following(read_drop_stream(spark, drops_path, **intake), f"{run_dir}/latest", f"{run_dir}/checkpoints/latest", available_now=True))
+    silver = read_or_empty(spark, f"{run_dir}/latest/silver", follow.SILVER)
+    return silver.where("line_no > 0").select("path", "modified_at", "line_no", "original_line", "normalized_line", "character_count")
+
+
+def layers_follow_redropped_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The silver lines of each source file as it was last dropped."""
+    return follow_drops(spark, table_glob(tables_dir, "inbox_files"), new_run_dir(spark, "follow"), max_bytes_per_trigger=MAX_BYTES_PER_TRIGGER)
+
+
 def publish_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Republish every raw record unchanged as an unkeyed message; the target topic read back."""
     run_dir = new_run_dir(spark, "publish-raw")

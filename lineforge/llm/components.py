@@ -9,6 +9,8 @@ from lineforge.sources.workspace import shared_dir
 
 #: Numbers up to which a table may be broadcast (32 MB).
 BROADCAST_NUMBERS = 4_000_000
+#: A node with more than this share of all edges is joined by broadcast; there can be no more than twice as many of them.
+FREQUENT = 1 / 10_000
 #: Members of a family that one task compares with one another.
 TASK_MEMBERS = 4096
 
@@ -34,6 +36,19 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def with_least(pairs: DataFrame, neighbours: DataFrame, node: str, total: int) -> DataFrame:
+    """``pairs`` with ``least``, the smallest neighbour of their column ``node``.
+
+    ``neighbours`` lists ``node`` and ``low``. The pairs of a frequent node stay where they are and get its
+    smallest neighbour by broadcast, so they never meet in one task.
+    """
+    least = neighbours.groupBy(node).agg(F.min("low").alias("least"), F.count("*").alias("n"))
+    frequent = F.col("n") > FREQUENT * total
+    known = pairs.join(F.broadcast(least.where(frequent).drop("n")), node, "left")
+    others = known.where("least is null").drop("least").join(least.where(~frequent).drop("n"), node)
+    return known.where("least is not null").unionByName(others)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The component of every node that has an edge, named by its smallest node.
 
@@ -49,12 +64,10 @@ def components(edges: DataFrame) -> DataFrame:
         if now == before:
             break
         before = now
-        both = state.unionByName(state.select(F.col("low").alias("high"), F.col("high").alias("low")))
-        least = both.groupBy("high").agg(F.min("low").alias("least"))
-        large = state.select(F.col("low").alias("node"), "high").join(least.withColumnRenamed("high", "node"), "node")
-        large = large.select("high", F.least("node", "least").alias("low")).distinct()
-        least = large.groupBy("high").agg(F.min("low").alias("least"))
-        small = large.join(least, "high").select(F.explode(F.array(F.struct(F.col("high"), F.col("least").alias("low")), F.struct(F.col("low").alias("high"), F.col("least").alias("low")))).alias("e"))
+        both = state.select(F.col("high").alias("node"), "low").unionByName(state.select(F.col("low").alias("node"), F.col("high").alias("low")))
+        large = with_least(state.withColumnRenamed("low", "node"), both, "node", now[0])
+        large = stored(large.select("high", F.least("node", "least").alias("low")).distinct())
+        small = with_least(large, large, "high", now[0]).select(F.explode(F.array(F.struct(F.col("high"), F.col("least").alias("low")), F.struct(F.col("low").alias("high"), F.col("least").alias("low")))).alias("e"))
         state = stored(small.select("e.high", "e.low").where("high != low").distinct())
     roots = state.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return state.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(roots)

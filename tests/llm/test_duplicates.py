@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from lineforge.llm.components import components, tasks_of
+from lineforge.llm.components import components, tasks_of, with_least
 from lineforge.llm.line_dedup import dedup_lines
 from lineforge.llm.shingle_join import links, similar_documents
 from lineforge.llm.shingles import Sets
@@ -73,6 +73,16 @@ def test_components_and_tasks(spark):
     assert all((a, b) in together for a in range(21) for b in range(21))
 
 
+def test_a_frequent_node_stays_spread_over_tasks(spark):
+    star = spark.range(1, 20_001, numPartitions=6).selectExpr("0L as node", "id as high")
+    neighbours = star.selectExpr("node", "high as low").unionByName(star.selectExpr("high as node", "node as low"))
+    found = with_least(star, neighbours, "node", 20_000).selectExpr("least", "spark_partition_id() as task").groupBy("task", "least").count().collect()
+    assert {r.least for r in found} == {1} and sum(r["count"] for r in found) == 20_000
+    assert len(found) > 1 and max(r["count"] for r in found) < 5_000
+    one = components(star.selectExpr("high", "20001 - node as centre")).groupBy("component").count().collect()
+    assert [(r.component, r["count"]) for r in one] == [(1, 20_001)]
+
+
 def test_empty_tables_and_repeated_rows(spark):
     empty = spark.createDataFrame(EMPTY, SCHEMA)
     assert similar_documents(empty).count() == 0

@@ -37,8 +37,15 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each class of near duplicates."""
-    copies = stored(similar_documents(docs).where("doc_id != component_id").select("doc_id"))
+    """Keep the first document of each class of near duplicates.
+
+    Documents are compared by what is left of them and by their whole texts in ``documents``: a near copy
+    that lost the lines it shares with its original no longer resembles it, but goes all the same.
+    """
+    ids = docs.select("doc_id")
+    whole = read_table(spark, tables_dir, "documents", ["doc_id", "text"]).join(broadcast_if_small(ids, ids.count()), "doc_id", "left_semi")
+    later = [similar_documents(texts).where("doc_id != component_id").select("doc_id") for texts in (docs, whole)]
+    copies = stored(later[0].union(later[1]).distinct())
     return docs.join(broadcast_if_small(copies, copies.count()), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -11,6 +11,8 @@ from lineforge.sources.workspace import shared_dir
 BROADCAST_NUMBERS = 4_000_000
 #: A node with more than this share of all edges is joined by broadcast; there can be no more than twice as many of them.
 FREQUENT = 1 / 10_000
+#: Edges that a task reads or writes, so that few edges do not make many tiny files.
+TASK_EDGES = 1_000_000
 #: Members of a family that one task compares with one another.
 TASK_MEMBERS = 4096
 
@@ -49,6 +51,11 @@ def with_least(pairs: DataFrame, neighbours: DataFrame, node: str, total: int) -
     return known.where("least is not null").unionByName(others)
 
 
+def in_few_tasks(edges: DataFrame, total: int) -> DataFrame:
+    """``edges`` in no more tasks than their number asks for; large tables keep their tasks."""
+    return edges.coalesce(total // TASK_EDGES + 1)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The component of every node that has an edge, named by its smallest node.
 
@@ -63,12 +70,12 @@ def components(edges: DataFrame) -> DataFrame:
         now = state.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if now == before:
             break
-        before = now
+        before, state = now, in_few_tasks(state, now[0])
         both = state.select(F.col("high").alias("node"), "low").unionByName(state.select(F.col("low").alias("node"), F.col("high").alias("low")))
         large = with_least(state.withColumnRenamed("low", "node"), both, "node", now[0])
-        large = stored(large.select("high", F.least("node", "least").alias("low")).distinct())
+        large = stored(in_few_tasks(large.select("high", F.least("node", "least").alias("low")).distinct(), now[0]))
         small = with_least(large, large, "high", now[0]).select(F.explode(F.array(F.struct(F.col("high"), F.col("least").alias("low")), F.struct(F.col("low").alias("high"), F.col("least").alias("low")))).alias("e"))
-        state = stored(small.select("e.high", "e.low").where("high != low").distinct())
+        state = stored(in_few_tasks(small.select("e.high", "e.low").where("high != low").distinct(), now[0]))
     roots = state.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return state.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(roots)
 

@@ -22,7 +22,7 @@ from lineforge.operators.reconcile import reconcile_layers
 from lineforge.operators.skipped import skipped_records
 from lineforge.plans.bronze_jobs import bronze_window, read_silver, replace_window, reprocessed_silver, write_layers
 from lineforge.plans.common import lines, table
-from lineforge.sinks import tables, topic
+from lineforge.sinks import tables, topic, withdrawals
 from lineforge.sources.inbox import MAX_BYTES_PER_TRIGGER, read_drop_stream
 from lineforge.sources.tables import read_or_empty, spread, table_glob, table_path
 from lineforge.sources.topic import LAYER_CONSUMER_GROUP, RAW_TOPIC, kafka_source_options, raw_lines, read_kafka_stream, read_topic_stream
@@ -135,6 +135,23 @@ def layers_follow_redropped_files(spark: SparkSession, tables_dir: str) -> DataF
     return follow_drops(spark, table_glob(tables_dir, "inbox_files"), new_run_dir(spark, "follow"), max_bytes_per_trigger=MAX_BYTES_PER_TRIGGER)
 
 
+def withdraw_files(spark: SparkSession, records: DataFrame, outputs: layer_stream.LayerOutputs, start: str, run_dir: str) -> int:
+    """Remove every row made from a file under ``start`` from the three layer tables; the number of batches written again."""
+    withdrawn = records.where(withdrawals.from_files(start)).select("partition", "offset")
+    stored = {"bronze": outputs.bronze_table, "silver": outputs.silver_table, "gold": outputs.gold_table}
+    return sum(withdrawals.withdraw(spark, name, withdrawn, f"{run_dir}/{layer}") for layer, name in stored.items())
+
+
+def withdraw_source_files(spark: SparkSession, tables_dir: str, start: str = "mail/") -> DataFrame:
+    """Fill the layer tables, withdraw the files whose path begins with ``start``, and show what the tables still hold."""
+    run_dir = new_run_dir(spark, "withdraw")
+    outputs = run_layers(spark, raw_topic_stream(spark, tables_dir), run_dir)
+    withdraw_files(spark, table(spark, tables_dir, "raw_records", ["partition", "offset", "key"]), outputs, start, f"{run_dir}/staging")
+    return layer_stream.layer_rows(spark, outputs).where("sink != 'refined'").select(
+        F.col("sink").alias("layer"), "partition", "offset", F.coalesce("line", "original_line").alias("line"), "normalized_line", "character_count"
+    )
+
+
 def publish_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Republish every raw record unchanged as an unkeyed message; the target topic read back."""
     run_dir = new_run_dir(spark, "publish-raw")
@@ -352,6 +369,7 @@ __all__ = [
     "reprocess_bronze_window",
     "republish_skipped_refined",
     "resume_from_committed_offsets",
+    "withdraw_source_files",
 ]
 
 

@@ -28,7 +28,7 @@ def _sql_literal(text: str) -> str:
 def register_normalize_line(spark: SparkSession, name: str = NORMALIZE_FUNCTION) -> str:
     """Register ``name(STRING) RETURNS STRING`` in the session and return its name.
 
-    NFKC is the registered pandas UDF; trim, collapse and lowercase are SQL
+    NFKC is the registered Arrow UDF; trim, collapse and lowercase are SQL
     built-ins inside the function body, so they run in the JVM.
     """
     spark.udf.register(NFKC_FUNCTION, _nfkc_udf)

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,3 +119,29 @@ def test_refined_message_keeps_null_fields_and_escapes(spark):
     silver = spark.createDataFrame([('a"\\' + chr(0x2028), None, None, None)], "original_line string, normalized_line string, character_count int, processed_at timestamp")
     parsed = json.loads(silver.select(refined_json().alias("j")).first()["j"])
     assert parsed == {"original_line": 'a"\\' + chr(0x2028), "normalized_line": None, "character_count": None, "processed_at": None}
+
+
+def _worker_megabytes() -> float:
+    """Memory of all Python workers on this machine."""
+    total = 0
+    for process in Path("/proc").glob("[0-9]*"):
+        try:
+            if b"pyspark.daemon" in (process / "cmdline").read_bytes():
+                total += int(re.search(r"RssAnon:\s+(\d+)", (process / "status").read_text())[1]) / 1024
+        except OSError:
+            pass  # the process has ended
+    return total
+
+
+def test_memory_does_not_grow_with_the_lines_seen(spark):
+    lines = lambda n: spark.range(0, n, 1, 2).select(normalize(F.concat(F.repeat(F.lit("Some words "), 14), F.col("id"))).alias("line"))
+    lines(20_000).write.format("noop").mode("overwrite").save()
+    before = _worker_megabytes()
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(lines(2_000_000).write.format("noop").mode("overwrite").save)
+        most = before
+        while not job.done():
+            most = max(most, _worker_megabytes())
+            time.sleep(0.2)
+        job.result()
+    assert most - before < 250

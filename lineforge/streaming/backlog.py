@@ -4,20 +4,22 @@ Spark's file source bounds a micro-batch by whole files, so one large file makes
 the waiting records are cut into ranges of offsets, and no batch holds more than a given number of
 records. (Kafka's own source does this with ``maxOffsetsPerTrigger``.)
 
-The ranges are recorded before the first of them runs. A batch is written to all sinks, and then the
-group's offsets are committed. If the job stops in between, the next start repeats exactly that range
-under the same batch number, which replaces what was written. Ranges follow each other in every
-partition, so a commit never passes a record that is not yet in the layers.
-
-Under ``state_dir``, which belongs to one group and topic: ``plans`` (batch, partition, start, stop) and
-``commits``, in the shape of the consumer offsets.
+The waiting records are read once and laid out by batch, and then the ranges are recorded, before the
+first of them runs. So a batch reads only its own records, however the topic is stored. A batch is
+written to all sinks, and then the group's offsets are committed. If the job stops in between, the next
+start repeats exactly that range under the same batch number, which replaces what was written. Ranges
+follow each other in every partition, so a commit never passes a record that is not yet in the layers.
+
+Under ``state_dir``, which belongs to one group and topic: ``waiting``, the raw lines by batch; ``plans``
+(batch, partition, start, stop); and ``commits``, in the shape of the consumer offsets. The owner may remove
+the lines of batches that are committed.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,12 +78,15 @@ def plan(waiting: Iterable[Block], starts: dict[int, int], max_records: int, fir
     return [(batch, partition, start, stop) for (batch, partition), (start, stop) in sorted(ranges.items())]
 
 
-def within(records: DataFrame, ranges: Iterable[tuple[int, int, int]]) -> DataFrame:
-    """Records whose offset lies in [start, stop) of their partition; the condition reaches the scan."""
-    chosen = F.lit(False)
-    for partition, start, stop in ranges:
-        chosen |= (F.col("partition") == partition) & (F.col("offset") >= start) & (F.col("offset") < stop)
-    return records.where(chosen)
+def lay_out(records: DataFrame, ranges: list[tuple[int, int, int, int]], keep: Sequence[str], waiting_dir: str) -> None:
+    """Write the raw lines of the records to a folder per batch, by the ranges of ``plan``.
+
+    A layout that a stopped run left unfinished is replaced, since its batches were never recorded.
+    """
+    batches = F.broadcast(records.sparkSession.createDataFrame(ranges, PLAN_SCHEMA).withColumnRenamed("partition", "of"))
+    inside = (F.col("partition") == F.col("of")) & (F.col("offset") >= F.col("start")) & (F.col("offset") < F.col("stop"))
+    lines = raw_lines(records.join(batches, inside), keep=("batch", *keep))
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(waiting_dir)
 
 
 def _append(spark: SparkSession, rows: list[tuple], path: str, schema: str) -> None:
@@ -126,10 +131,11 @@ def work_off(
                 return count
             most = max_records or default_batch_size(waiting)
             pending = plan(blocks(ahead, max(1, most // (4 * partitions))), at, most, last + 1)
+            lay_out(records, pending, outputs.keep, f"{state_dir}/waiting")
             _append(spark, pending, f"{state_dir}/plans", PLAN_SCHEMA)
         last = pending[0][0]
         ranges, pending = [r[1:] for r in pending if r[0] == last], [r for r in pending if r[0] != last]
-        write(raw_lines(within(records, ranges), keep=outputs.keep).withColumn(STAMP, processing_stamp()), last)
+        write(spark.read.parquet(f"{state_dir}/waiting/batch={last}").withColumn(STAMP, processing_stamp()), last)
         at |= {partition: stop for partition, _, stop in ranges}
         now = spark.range(1).select(processing_stamp()).first()[0]
         _append(spark, [(group_id, RAW_TOPIC, p, stop, now, f"batch {last}", last, run, run_starts.get(p)) for p, _, stop in ranges], f"{state_dir}/commits", COMMIT_SCHEMA)

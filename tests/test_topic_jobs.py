@@ -74,6 +74,15 @@ def test_one_large_file_is_worked_off_in_bounded_batches(spark):
     assert Counter(r.sink for r in layer_rows(spark, outputs).collect()) == {"bronze": 300, "silver": 150, "gold": 150, "refined": 150}
 
 
+def test_a_batch_reads_only_its_own_records(spark, monkeypatch):
+    run_dir, read = new_run_dir(spark, "own"), {}
+    put(spark, f"{run_dir}/topic", [record(o % 2, o) for o in range(60)])
+    monkeypatch.setattr(backlog, "layer_writer", lambda *_: lambda rows, batch: read.update({batch: (set(rows.inputFiles()), rows.count())}))
+    assert backlog.work_off(spark, f"{run_dir}/topic", job_outputs(spark, run_dir), f"{run_dir}/state", "group", max_records=20) == len(read) >= 3
+    assert sum(n for _, n in read.values()) == 60
+    assert all(f"/batch={batch}/" in file for batch, (files, _) in read.items() for file in files)
+
+
 def test_a_later_run_reads_only_new_records(spark):
     run_dir = new_run_dir(spark, "commits")
     topic_dir, state = f"{run_dir}/topic", f"{run_dir}/state"

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lineforge.operators.joins import BROADCAST_NUMBERS
 from lineforge.sources.workspace import shared_dir
 
-#: Numbers up to which a table may be broadcast (32 MB).
-BROADCAST_NUMBERS = 4_000_000
 #: A node with more than this share of all edges is joined by broadcast; there can be no more than twice as many of them.
 FREQUENT = 1 / 10_000
 #: Edges that a task reads or writes, so that few edges do not make many tiny files.
@@ -80,6 +79,19 @@ def components(edges: DataFrame) -> DataFrame:
     return state.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(roots)
 
 
+def divided(families: DataFrame, links: DataFrame, members: int = TASK_MEMBERS) -> DataFrame:
+    """``families`` (``node``, ``component``) with each one of more than ``members`` replaced by its stars.
+
+    A star is what ``links`` (``node``, ``centre``) ties to one centre. A node can be in several stars, but only in as
+    many as it has links, however large its family is. Any two nodes that have to meet must share a centre.
+    """
+    large = F.broadcast(families.groupBy("component").agg(F.count("*").alias("size")).where(F.col("size") > members).select("component"))
+    chained = families.join(large, "component", "left_semi").select("node")
+    stars = links.join(chained, "node", "left_semi").select("node", F.col("centre").alias("component"))
+    shared = stars.groupBy("component").agg(F.count("*").alias("size")).where("size > 1").select("component")
+    return families.join(large, "component", "left_anti").select("node", "component").unionByName(stars.join(shared, "component", "left_semi").select("node", "component"))
+
+
 def tasks_of(families: DataFrame, members: int = TASK_MEMBERS) -> DataFrame:
     """Deal the members of families (``node``, ``component``) to tasks in which every pair of a family meets.
 

@@ -27,8 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineforge.llm.arrays import mix, offsets_of, ragged_index, release_memory, text_bytes, text_slices
-from lineforge.llm.components import broadcast_if_small, components, stored, tasks_of, unused_name
+from lineforge.llm.components import components, divided, stored, tasks_of, unused_name
 from lineforge.llm.shingles import WORDS, Sets, distinct, set_hashes, word_hashes, word_runs
+from lineforge.operators.joins import join_in_place
 from lineforge.sources.tables import read_table
 
 #: A line matches when 100 * intersection >= PERCENT * union.
@@ -122,7 +123,7 @@ def describe_lines(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
 
 
 def families(docs: DataFrame, ranks, percent: int) -> DataFrame:
-    """Families of lines in which every line's similar lines are: ``node`` and ``component``.
+    """Families of lines, one of which holds any two similar lines: ``node`` and ``component``.
 
     The prefix shingles are split by ranges of their hash, and a task finds the lines that share one
     within its range.
@@ -162,7 +163,8 @@ def families(docs: DataFrame, ranks, percent: int) -> DataFrame:
 
     shared = docs.select("text").mapInArrow(prefixes, "range long, rows binary").groupBy("range").applyInArrow(share, "node long, centre long, need int")
     close = shared.groupBy("node").agg(F.count("*").alias("n"), F.max("need").alias("need"), F.collect_set("centre").alias("centres")).where("n >= need")
-    return components(close.select("node", F.explode("centres").alias("centre")))
+    links = stored(close.select("node", F.explode("centres").alias("centre")))
+    return divided(stored(components(links)), links)
 
 
 def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -178,11 +180,12 @@ def repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         return table.select(["node"]).take(pa.array(row[repeats_earlier(sets, percent)]))
 
     firsts = lines.groupBy("node", "check").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-    tasks = stored(tasks_of(stored(families(docs, ranks, percent))))
-    wanted = tasks.join(firsts, "node").groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("task", "node", "first.line")).alias("wanted"))
-    texts = docs.join(broadcast_if_small(wanted, 3 * tasks.count()), "doc_id").select("doc_id", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
-    compared = texts.select("w.task", "w.node", "doc_id", "w.line", F.try_element_at("lines", (F.col("w.line") + 1).cast("int")).alias("text"))
-    near = compared.groupBy("task").applyInArrow(join, "node long").distinct().withColumn("near", F.lit(True))
+    tasks = tasks_of(stored(families(docs, ranks, percent))).select("node", "task").distinct()
+    compared = stored(tasks.join(firsts, "node").select("first.doc_id", "task", "node", "first.line"))
+    wanted = compared.groupBy("doc_id").agg(F.collect_list(F.struct("task", "node", "line")).alias("wanted"))
+    texts = join_in_place(docs, wanted, "doc_id", 3 * compared.count()).select("doc_id", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
+    lone_lines = texts.select("w.task", "w.node", "doc_id", "w.line", F.try_element_at("lines", (F.col("w.line") + 1).cast("int")).alias("text"))
+    near = lone_lines.groupBy("task").applyInArrow(join, "node long").distinct().withColumn("near", F.lit(True))
     judged = lines.join(firsts.join(near, "node", "left"), ["node", "check"])
     return judged.where("near or first.doc_id != doc_id or first.line != line").select("doc_id", "line")
 
@@ -197,7 +200,7 @@ def dedup_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text", perce
     repeated = stored(repeated_lines(docs, percent))
     id_name, gone_name = unused_name(df, "gone_id"), unused_name(df, "gone_lines")
     gone = repeated.groupBy(F.col("doc_id").alias(id_name)).agg(F.collect_list("line").alias(gone_name))
-    joined = df.drop("removed_lines").join(broadcast_if_small(gone, repeated.count()), F.col(doc_id).cast("long") == F.col(id_name), "left").drop(id_name)
+    joined = join_in_place(df.drop("removed_lines").withColumn(id_name, F.col(doc_id).cast("long")), gone, id_name, repeated.count(), "left").drop(id_name)
     schema = df.drop("removed_lines").select("*", F.lit(0).cast("long").alias("removed_lines")).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

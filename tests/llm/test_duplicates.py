@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 
-from lineforge.llm.components import components, tasks_of, with_least
+from lineforge.llm import line_dedup
+from lineforge.llm.components import components, divided, tasks_of, with_least
 from lineforge.llm.line_dedup import dedup_lines
 from lineforge.llm.shingle_join import links, similar_documents
 from lineforge.llm.shingles import Sets
+from lineforge.operators import joins
 from tests.llm.samples import EMPTY, SCHEMA, shingles, similar, texts
 
 
@@ -73,6 +77,35 @@ def test_components_and_tasks(spark):
     assert all((a, b) in together for a in range(21) for b in range(21))
 
 
+def test_a_long_chain_is_dealt_out_once_per_link(spark):
+    links = [(i, i) for i in range(200)] + [(i + 1, i) for i in range(199)]
+    chain = spark.createDataFrame([(i, 0) for i in range(200)] + [(500, 500), (501, 500)], "node long, component long")
+    parts = divided(chain, spark.createDataFrame(links, "node long, centre long"), members=10)
+    rows = tasks_of(parts, members=10).collect()
+    together = {(a.node, b.node) for a in rows for b in rows if a.task == b.task}
+    assert all((i, i + 1) in together for i in [*range(199), 500])
+    assert len(rows) <= len(links) + 2
+
+
+def test_texts_stay_in_place_however_many_lines_repeat(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "BROADCAST_NUMBERS", 40)
+    left = spark.range(100).selectExpr("if(id = 3, null, id) as id", "'text' as text")
+    joined = joins.join_in_place(left, spark.range(0, 200, 2).selectExpr("id", "id as n"), "id", 100, "left")
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+    assert sorted((r.id, r.n) for r in joined.where("id is not null").collect()) == [(i, None if i % 2 else i) for i in range(100) if i != 3]
+    assert joined.where("id is null").count() == 1
+
+
+def test_small_limits_do_not_change_which_lines_go(spark, monkeypatch):
+    df = spark.createDataFrame([(*r, 1) for r in texts(2)], SCHEMA + ", removed_lines int")
+    expected = sorted((r.doc_id, r.text or "", r.removed_lines) for r in dedup_lines(df).collect())
+    monkeypatch.setattr(line_dedup, "divided", partial(divided, members=1))
+    monkeypatch.setattr(joins, "BROADCAST_NUMBERS", 300)
+    assert sorted((r.doc_id, r.text or "", r.removed_lines) for r in dedup_lines(df).collect()) == expected
+
+
 def test_a_frequent_node_stays_spread_over_tasks(spark):
     star = spark.range(1, 20_001, numPartitions=6).selectExpr("0L as node", "id as high")
     neighbours = star.selectExpr("node", "high as low").unionByName(star.selectExpr("high as node", "node as low"))

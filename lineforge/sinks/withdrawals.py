@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineforge.sinks.tables import REPLAY_COLUMNS, current, overwrite_batch
+from lineforge.operators.joins import join_in_place
+from lineforge.sinks.tables import REPLAY_COLUMNS, current, overwrite_batch, rewrite_batches
+
+GONE = "_withdrawn"
 
 
 def from_files(start: str) -> Column:
@@ -19,19 +22,20 @@ def from_files(start: str) -> Column:
     return F.startswith("key", F.lit(bytearray(start.encode("utf-8"))))
 
 
-def withdraw(spark: SparkSession, table: str, withdrawn: DataFrame, staging: str) -> int:
+def withdraw(spark: SparkSession, table: str, withdrawn: DataFrame) -> int:
     """Remove the rows of ``table`` whose record is in ``withdrawn``; the number of batches written again.
 
-    The columns of ``withdrawn`` name a record and are columns of the table too. The rows that stay are
-    first written to the new folder ``staging``, because a batch can't be read while it is replaced.
+    The columns of ``withdrawn`` name a record and are columns of the table too; no record is listed twice.
+    Rows that stay are written once and never shuffled.
     """
-    stored, batch = current(spark, table), list(REPLAY_COLUMNS)
-    batches = stored.join(withdrawn, withdrawn.columns, "left_semi").select(*batch).distinct().collect()
-    if batches:
-        touched = spark.createDataFrame(batches, stored.select(*batch).schema)
-        kept = stored.join(F.broadcast(touched), batch, "left_semi").join(withdrawn, withdrawn.columns, "left_anti")
-        kept.select(*stored.columns).write.partitionBy(*batch).parquet(staging)
-        staged = spark.read.schema(stored.schema).parquet(staging)
-        for stream_id, batch_id in batches:
-            overwrite_batch(staged.where((F.col("stream_id") == stream_id) & (F.col("batch_id") == batch_id)), table, stream_id, batch_id)
+    key, batch, numbers = withdrawn.columns, list(REPLAY_COLUMNS), withdrawn.count() * len(withdrawn.columns)
+    marked = lambda rows: join_in_place(rows, withdrawn.withColumn(GONE, F.lit(True)), key, numbers, "left")
+    stored = current(spark, table)
+    batches = marked(stored.select(*key, *batch)).groupBy(*batch).agg(F.count(GONE).alias("gone"), F.count("*").alias("rows")).where("gone > 0").collect()
+    if any(b.gone < b.rows for b in batches):
+        touched = spark.createDataFrame([b[:2] for b in batches], stored.select(*batch).schema)
+        rewrite_batches(marked(stored.join(F.broadcast(touched), batch, "left_semi")).where(F.col(GONE).isNull()), table)
+    for b in batches:
+        if b.gone == b.rows:
+            overwrite_batch(spark.createDataFrame([], stored.schema), table, b.stream_id, b.batch_id)
     return len(batches)

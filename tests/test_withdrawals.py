@@ -36,6 +36,8 @@ def test_only_touched_batches_are_written_again(spark):
     untouched = files()
     assert stream_jobs.withdraw_files(spark, records, outputs, "mail/", f"{run_dir}/first") == 6
     assert files() == untouched
+    listed = spark.read.parquet(f"{run_dir}/first")  # names of records only; rows that stay are written once, to their table
+    assert sorted(map(tuple, listed.collect())) == [(0, 0), (1, 0), (1, 1), (1, 2)]
     for again in (False, True):
         found = {name: tables.current(spark, name) for name in (outputs.bronze_table, outputs.silver_table, outputs.gold_table)}
         assert sorted(found[outputs.bronze_table].select("partition", "offset", "line").collect()) == kept["bronze"]

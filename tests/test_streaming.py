@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lineforge.plans import stream_jobs
-from lineforge.schemas import TOPIC_RECORD
+from lineforge.schemas import INBOX_FILE, TOPIC_RECORD
+from lineforge.sources.inbox import read_drop_stream
 from lineforge.sources.topic import read_topic_stream
 from lineforge.sources.workspace import new_run_dir
 from lineforge.streaming import layers as layer_stream
@@ -73,3 +74,18 @@ def test_fan_out_and_restart(spark):
     assert keys.count() == 0
     decoded = {r["offset"]: r["line"] for r in final.where("sink = 'bronze'").collect()}
     assert decoded[5] == "a�b"
+
+
+def test_several_streams_share_a_backlog_of_drops(spark):
+    run_dir = new_run_dir(spark, "test-lanes")
+    for k in range(5):
+        drop = [(f"{k}.txt", bytearray(f"one {k}\ntwo {k}".encode()), 11, T0)]
+        spark.createDataFrame(drop, INBOX_FILE).coalesce(1).write.mode("append").parquet(f"{run_dir}/inbox/lane={k % 2}")
+    run = lambda: stream_jobs.ingest_drop_batches(
+        [read_drop_stream(spark, f"{run_dir}/inbox/lane={lane}", max_files_per_trigger=1) for lane in (0, 1)], f"{run_dir}/lines", f"{run_dir}/checkpoint"
+    )
+    for _ in range(2):  # the second run finds nothing new
+        run()
+        rows = spark.read.parquet(f"{run_dir}/lines").select("batch", "path", "line").collect()
+        assert sorted((r.path, r.line) for r in rows) == sorted((f"{k}.txt", f"{word} {k}") for k in range(5) for word in ("one", "two"))
+        assert len({(r.batch, r.path) for r in rows}) == 5 and {r.batch for r in rows} == {0, 1, 2, 3, 4}

@@ -35,6 +35,8 @@ from lineforge.streaming.layers import STAMP, LayerOutputs, SinkHook, layer_writ
 MAX_RECORDS = 10_000
 # A backlog is worked off in about this many batches if that makes them larger than MAX_RECORDS.
 BATCHES = 20
+# Waiting lines are stored in row groups of this many bytes, so that all tasks share the few files of a batch.
+ROW_GROUP_BYTES = 4 << 20
 
 PLAN_SCHEMA = "batch long, partition int, start long, stop long"
 COMMIT_SCHEMA = "group_id string, topic string, partition int, committed_offset long, committed_at timestamp, metadata string, batch long, run int, run_start long"
@@ -86,7 +88,8 @@ def lay_out(records: DataFrame, ranges: list[tuple[int, int, int, int]], keep: S
     batches = F.broadcast(records.sparkSession.createDataFrame(ranges, PLAN_SCHEMA).withColumnRenamed("partition", "of"))
     inside = (F.col("partition") == F.col("of")) & (F.col("offset") >= F.col("start")) & (F.col("offset") < F.col("stop"))
     lines = raw_lines(records.join(batches, inside), keep=("batch", *keep))
-    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(waiting_dir)
+    rows = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("parquet.block.size", str(ROW_GROUP_BYTES))
+    rows.partitionBy("batch").parquet(waiting_dir)
 
 
 def _append(spark: SparkSession, rows: list[tuple], path: str, schema: str) -> None:

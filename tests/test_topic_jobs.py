@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,3 +158,14 @@ def test_readers_see_only_finished_batches(spark):
     assert sorted(seen) == ["bronze", "gold", "refined", "silver"]
     assert layer_rows(spark, job_outputs(spark, run_dir)).count() == 7  # without the marks, the unfinished batch shows
     assert layer_rows(spark, run()).count() == 8
+
+
+def test_tasks_share_the_waiting_lines_of_a_batch(spark):
+    folder = new_run_dir(spark, "test-groups")
+    text = F.concat_ws(" ", *[F.sha2(F.concat("id", F.lit(f"-{k}")), 512) for k in range(8)])
+    columns = {"key": F.lit(None).cast("binary"), "value": text.cast("binary"), "topic": F.lit("raw-data"), "partition": F.lit(0), "offset": F.col("id")}
+    rows = spark.range(0, 20_000, 1, 1).withColumns(columns).withColumn("timestamp", F.current_timestamp())
+    backlog.lay_out(rows, [(0, 0, 0, 20_000)], ("partition", "offset"), f"{folder}/waiting")
+    batch = spark.read.parquet(f"{folder}/waiting/batch=0")
+    assert len(batch.inputFiles()) == 1 and batch.count() == 20_000
+    assert pq.ParquetFile(batch.inputFiles()[0].removeprefix("file://")).num_row_groups > 2

@@ -74,3 +74,14 @@ def test_a_stop_before_the_batches_are_dropped_changes_nothing(spark, table, mon
 
 def test_an_empty_table_has_nothing_to_fold(spark, table):
     assert days.fold(spark, table, "stored_at") == [] and not content(spark, table)
+
+
+def test_rows_stay_persisted_while_several_tables_take_them(spark, table):
+    at = datetime(2026, 6, 1)
+    rows = spark.createDataFrame([("a", at, at)], SCHEMA).persist()
+    try:
+        tables.overwrite_batch(rows, table, "s", 0)
+        assert rows.storageLevel.useMemory
+    finally:
+        rows.unpersist()
+    assert content(spark, table) == Counter([(1, "a")])
